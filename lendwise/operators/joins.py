@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check on the side that is replicated."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a derived lookup table may have and still be broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Cache a derived lookup table and mark it for broadcast when it is small.
+
+    The row count is measured, not estimated: above ``max_rows`` the table is
+    returned unmarked and the join falls back to a shuffle join.
+    """
+    cached = df.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
