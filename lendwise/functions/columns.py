@@ -10,11 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing white space, Unicode separators (no-break space) included.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+\z"
+# Regular expressions end in \z, not $: Java's $ also matches before a final
+# line terminator, which would accept a trailing carriage return.
 # An optionally signed run of ASCII digits: the only accepted integer text.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal number, optionally with an exponent (no NaN or Infinity words).
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
