@@ -14,6 +14,12 @@ KNN_TRUTH_LINES = "knn_truth_lines"
 DATA_DICTIONARY = "data_dictionary"
 
 
+# Numbered text lines of a named file (ticker lists, extracts, vector files).
+LINE_SCHEMA = T.StructType([T.StructField("line_id", T.LongType(), False),
+                            T.StructField("file_name", T.StringType(), True),
+                            T.StructField("line", T.StringType(), True)])
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
