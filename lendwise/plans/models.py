@@ -86,6 +86,12 @@ def tree_binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return binary_metrics(pred, F.col(LABEL) == 1, F.col("prediction") == 1, with_accuracy=True)
 
 
+def naive_bayes_binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts, precision, recall, F1 and accuracy of naive Bayes, label 1 positive."""
+    pred = naive_bayes_holdout(spark, folder)
+    return binary_metrics(pred, F.col(LABEL) == 1, F.col("prediction") == 1, with_accuracy=True)
+
+
 def naive_bayes_class_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes class priors and per-feature log weights from the training rows."""
     rows = drop_incomplete(_model_rows(applications(spark, folder)), FEATURES)
@@ -227,6 +233,17 @@ NAIVE_BAYES_HOLDOUT_SQL = (
     + " + ".join(f"e.{c} * p.w{j}" for j, c in enumerate(FEATURES)) + " AS s FROM e, par p WHERE e.part = 'test') "
     "SELECT SK_ID_CURR, TARGET, class AS prediction FROM score "
     "QUALIFY row_number() OVER (PARTITION BY rid ORDER BY s DESC, class) = 1")
+NAIVE_BAYES_BINARY_METRICS_SQL = (
+    "WITH p AS (" + NAIVE_BAYES_HOLDOUT_SQL + "), "
+    "c AS (SELECT count(*) FILTER (WHERE TARGET = 1 AND prediction = 1)::BIGINT AS tp, "
+    "count(*) FILTER (WHERE TARGET <> 1 AND prediction = 1)::BIGINT AS fp, "
+    "count(*) FILTER (WHERE TARGET <> 1 AND prediction <> 1)::BIGINT AS tn, "
+    "count(*) FILTER (WHERE TARGET = 1 AND prediction <> 1)::BIGINT AS fn FROM p), "
+    "m AS (SELECT *, CASE WHEN tp + fp = 0 THEN 1.0 ELSE tp / (tp + fp) END::DOUBLE AS precision, "
+    "CASE WHEN tp + fn = 0 THEN 1.0 ELSE tp / (tp + fn) END::DOUBLE AS recall FROM c) "
+    "SELECT tp, fp, tn, fn, precision, recall, CASE WHEN precision + recall = 0 THEN 0.0 "
+    "ELSE 2 * precision * recall / (precision + recall) END AS f1, "
+    "CASE WHEN tp + fp + tn + fn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + tn + fn) END::DOUBLE AS accuracy FROM m")
 NAIVE_BAYES_CLASS_PARAMETERS_SQL = (
     _NB_BASE + "SELECT c.class, j.feature::INT AS feature, c.n_c, p.lp AS log_prior, "
     "[" + ", ".join(f"c.s{j}" for j in range(10)) + "][j.feature + 1]::DOUBLE AS feature_sum, "
