@@ -1,18 +1,23 @@
 """A versioned application table on plain parquet files, merged by id.
 
 The table keeps every distinct delivered row once with its copy count
-(``versions``), so the latest version per id, the number of copies and
-the number of distinct versions can always be derived, whatever order
-deliveries arrive in.  Each merge writes a new snapshot folder and then
-appends one row to a commit log naming the snapshot and the batch it
-applied.  Readers use the newest logged snapshot, so a merge that fails
-half-way is invisible, and a batch id already in the log is skipped, so
-running the same merge again changes nothing.
+(``copies``), so the latest version per id, the number of copies and the
+number of distinct versions can always be derived, whatever order
+deliveries arrive in.
+
+A merge only appends: it writes the batch's distinct rows as a new delta
+folder and then appends one row to a commit log naming the folder and
+the batch.  Its cost follows the batch, not the table.  Readers fold the
+newest base folder and the deltas logged after it (one aggregate on a
+hash of the whole row), so a merge that fails half-way is invisible, and
+a batch id already in the log is skipped, so running the same merge again
+changes nothing.  Every ``compact_every`` merges the folded rows are
+written as a new base, which bounds the number of deltas a reader folds.
 
 Folders of a table ``root``::
 
-    root/log/                       commit log: snapshot, folder, batch_id
-    root/snapshots/<n>-<uuid>/      distinct rows with ``copies``
+    root/log/                  commit log: seq, kind ('base' or 'delta'), folder, batch_id
+    root/data/<seq>-<uuid>/    distinct rows with ``copies``
 """
 
 from __future__ import annotations
@@ -27,7 +32,10 @@ from pyspark.sql.utils import AnalysisException
 from lendwise.operators.versions import distinct_rows, fold_counted_versions
 from lendwise.plans.dedup import KEY, newest_version_order
 
-_LOG_SCHEMA = T.StructType([T.StructField("snapshot", T.LongType(), False),
+BASE, DELTA = "base", "delta"
+COMPACT_EVERY = 32
+_LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), False),
+                            T.StructField("kind", T.StringType(), False),
                             T.StructField("folder", T.StringType(), False),
                             T.StructField("batch_id", T.StringType(), False)])
 
@@ -39,25 +47,40 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _head(spark: SparkSession, root: str):
+def _live_entries(spark: SparkSession, root: str) -> list:
+    """The newest base and the deltas after it, in commit order (a short list)."""
     log = _log(spark, root)
     if log is None:
-        return None
-    return log.orderBy(F.col("snapshot").desc()).limit(1).collect()[0]
+        return []
+    base_seq = log.where(F.col("kind") == BASE).agg(F.max("seq")).first()[0]
+    if base_seq is None:
+        return []
+    return log.where(F.col("seq") >= base_seq).orderBy("seq").collect()
 
 
-def _commit(spark: SparkSession, root: str, versions: DataFrame, snapshot: int, batch_id: str) -> None:
-    folder = f"{root}/snapshots/{snapshot}-{uuid.uuid4().hex}"
-    versions.write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([(snapshot, folder, batch_id)], _LOG_SCHEMA) \
+def _commit(spark: SparkSession, root: str, rows: DataFrame, seq: int, kind: str, batch_id: str) -> None:
+    folder = f"{root}/data/{seq}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(seq, kind, folder, batch_id)], _LOG_SCHEMA) \
         .coalesce(1).write.mode("append").parquet(f"{root}/log")
 
 
+def _fold(spark: SparkSession, entries: list) -> DataFrame:
+    frames = [spark.read.parquet(e.folder) for e in entries]
+    stored = frames[0]
+    for f in frames[1:]:
+        stored = stored.unionByName(f)
+    if len(frames) == 1:
+        return stored
+    cols = [c for c in stored.columns if c != "copies"]
+    return stored.groupBy(*cols).agg(F.sum("copies").alias("copies"))
+
+
 def create_table(spark: SparkSession, root: str, rows: DataFrame, batch_id: str = "initial") -> None:
     """Create the table from ``rows`` (repeated rows counted as copies)."""
-    if _head(spark, root) is not None:
+    if _live_entries(spark, root):
         raise ValueError(f"table already exists: {root}")
-    _commit(spark, root, distinct_rows(rows), 0, batch_id)
+    _commit(spark, root, distinct_rows(rows), 0, BASE, batch_id)
 
 
 def merged_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -67,35 +90,43 @@ def merged_batches(spark: SparkSession, root: str) -> DataFrame:
     return log.select("batch_id")
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> bool:
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
+                compact_every: int | None = COMPACT_EVERY) -> bool:
     """Merge ``batch`` into the table by id; returns False when it was merged before.
 
     New ids are inserted and existing ids gain the batch's versions; the
-    latest version per id is re-derived on read.  The batch's distinct rows
-    are added to the stored ones in one aggregate that shuffles on a hash
-    of the whole row.  A missing table is created from the batch.
+    latest version per id is derived on read.  Only the batch's distinct
+    rows are written.  A missing table is created from the batch.
     """
-    head = _head(spark, root)
-    if head is None:
-        _commit(spark, root, distinct_rows(batch), 0, batch_id)
+    entries = _live_entries(spark, root)
+    if not entries:
+        _commit(spark, root, distinct_rows(batch), 0, BASE, batch_id)
         return True
     if merged_batches(spark, root).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return False
-    stored = spark.read.parquet(head.folder)
-    cols = [c for c in stored.columns if c != "copies"]
-    incoming = distinct_rows(batch.select(*cols))
-    merged = (stored.unionByName(incoming).groupBy(*cols)
-              .agg(F.sum("copies").alias("copies")))
-    _commit(spark, root, merged, head.snapshot + 1, batch_id)
+    cols = [c for c in spark.read.parquet(entries[0].folder).columns if c != "copies"]
+    seq = entries[-1].seq + 1
+    _commit(spark, root, distinct_rows(batch.select(*cols)), seq, DELTA, batch_id)
+    if compact_every and len(entries) >= compact_every:
+        compact(spark, root)
     return True
 
 
+def compact(spark: SparkSession, root: str) -> None:
+    """Write the folded rows as a new base; later readers skip the older folders."""
+    entries = _live_entries(spark, root)
+    if len(entries) < 2:
+        return
+    seq = entries[-1].seq + 1
+    _commit(spark, root, _fold(spark, entries), seq, BASE, f"compaction-{seq}")
+
+
 def read_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct rows of the newest snapshot with their ``copies``."""
-    head = _head(spark, root)
-    if head is None:
+    """Distinct rows of the table with their ``copies``."""
+    entries = _live_entries(spark, root)
+    if not entries:
         raise ValueError(f"no table at {root}")
-    return spark.read.parquet(head.folder)
+    return _fold(spark, entries)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -67,3 +67,20 @@ def test_merge_is_idempotent_and_order_free(spark, scratch_dir):
     application_table.merge_batch(spark, two, applications_frame(spark, early), "early")
     assert latest(two) == want
     assert dict((r[0], (r[3], r[4])) for r in want) == {1: (3, 1), 2: (2, 2), 3: (2, 2), 4: (1, 1)}
+
+
+def test_compaction_keeps_the_result_and_the_batch_log(spark, scratch_dir):
+    early, late = _versions()
+    batches = [early[:2], early[2:], late[:2], late[2:]]
+    cols = ["SK_ID_CURR", "RECEIVED_AT", "AMT_INCOME_TOTAL", "copies", "versions"]
+    root = f"{scratch_dir}/compacted"
+    for i, rows in enumerate(batches):
+        application_table.merge_batch(spark, root, applications_frame(spark, rows), f"b{i}", compact_every=2)
+    log = spark.read.parquet(f"{root}/log")
+    assert log.where((F.col("kind") == "base") & (F.col("seq") > 0)).count() >= 1
+    # A batch merged before the compaction is still recognised.
+    assert not application_table.merge_batch(spark, root, applications_frame(spark, batches[0]), "b0")
+    got = sorted(tuple(r) for r in application_table.read_latest(spark, root).select(*cols).collect())
+    want = sorted(tuple(r) for r in latest_applications(applications_frame(spark, early + late))
+                  .select(*cols).collect())
+    assert got == want
