@@ -28,7 +28,8 @@ def col_(c: str | Column) -> Column:
 def band_lower_bound(c: str | Column, width: int) -> Column:
     """``c / width`` truncated toward zero, times ``width``; null for null.
 
-    Truncation puts all of (-width, width) in band 0, as the original job did.
+    Truncation puts all of (-width, width) in band 0, and every negative band
+    is labelled by its upper end.
     """
     return col_(c).__truediv__(F.lit(width)).try_cast("long") * F.lit(width).cast("long")
 
