@@ -1,4 +1,7 @@
-"""Small application rows for tests: named fields set, every other column null."""
+"""Small application rows for tests: named fields set, every other column null.
+
+All ids, amounts and dates are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -32,6 +32,7 @@ def test_lines_are_numbered_by_file_position_across_splits(spark, scratch_dir):
 
 
 def test_vector_files_parse_with_record_numbers(spark, scratch_dir):
+    # Made-up records; the third carries a deliberately malformed NA feature.
     with open(f"{scratch_dir}/train.txt", "w") as fh:
         fh.write("0,1,2,3,4,5,6,7,a 1,1,1,1,1,1,1,1,b\n\n2,1,2,3,4,5,6,NA,a\n")
     with open(f"{scratch_dir}/queries.txt", "w") as fh:

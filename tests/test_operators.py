@@ -1,4 +1,7 @@
-"""Hand-made edge cases for the operators: ties, nulls, dirty text, bands."""
+"""Hand-made edge cases for the operators: ties, nulls, dirty text, bands.
+
+All inputs are made up for the tests, the dirty text deliberately so.
+"""
 
 from __future__ import annotations
 
