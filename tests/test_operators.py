@@ -132,3 +132,21 @@ def test_packed_vector_records_are_numbered_in_file_order(spark):
                                                 T.StructField("line", T.StringType())]))
     got = sorted((r.record_id, r.token) for r in numbered_records(lines).collect())
     assert got == [(0, "1,2"), (1, "3,4"), (2, "5,6")]
+
+
+def test_blocked_search_equals_broadcast_search(spark):
+    import random
+    rng = random.Random(11)
+    train = spark.createDataFrame([(i, [rng.random(), rng.random()], str(i % 3)) for i in range(400)]
+                                  + [(400 + i, [0.5, 0.5], "x") for i in range(30)],
+                                  "train_id long, features array<double>, label string")
+    queries = spark.createDataFrame([(i * 7, [rng.random(), rng.random()]) for i in range(60)] + [(999, [0.5, 0.5])],
+                                    "row_id long, features array<double>")
+    broadcast = nearest_neighbours(train, queries, 4, n_features=2).collect()
+    blocked = nearest_neighbours(train, queries, 4, n_features=2, block_rows=7).collect()
+    key = lambda r: (r.row_id, r.rank)
+    assert sorted(map(tuple, broadcast), key=lambda t: (t[0], t[-1])) == \
+        sorted(map(tuple, blocked), key=lambda t: (t[0], t[-1]))
+    assert len(blocked) == 61 * 4 and len({key(r) for r in blocked}) == 61 * 4
+    from lendwise.operators.neighbours import pairwise_distances
+    assert pairwise_distances(train, queries, n_features=2, block_rows=7).count() == 430 * 61
