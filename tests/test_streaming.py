@@ -98,3 +98,13 @@ def test_line_dedup_emits_each_line_once(spark, scratch_dir):
     run()
     got = sorted(r.line for r in dedup.read_lines(spark, out).collect())
     assert got == ["", "101 X", "101 X\r", "101 x"]
+
+
+def test_a_hot_line_is_spread_and_still_emitted_once(spark, scratch_dir):
+    src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    rows = [(i, "A.txt", "101 HOT" if i % 3 else f"102 L{i % 40}") for i in range(2000)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line string").repartition(4) \
+        .write.mode("append").parquet(src)
+    drain(dedup.distinct_lines_writer(dedup.first_arrivals(line_stream(spark, src, 2)), out, ck))
+    got = [r.line for r in dedup.read_lines(spark, out).collect()]
+    assert len(got) == len(set(got)) == 41
