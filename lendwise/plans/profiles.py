@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.functions.columns import band_lower_bound, clean_weekday
+from lendwise.functions.columns import band_lower_bound, clean_weekday, strip_edges
 from lendwise.operators.aggregates import (amount_summary, count_by, default_rate_by,
                                            frequency_ranking, with_total_share)
 from lendwise.sources.tables import applications
@@ -26,6 +26,20 @@ def default_rate_by_education(spark: SparkSession, folder: str) -> DataFrame:
     return default_rate_by(applications(spark, folder), "NAME_EDUCATION_TYPE")
 
 
+def default_rate_by_income_type(spark: SparkSession, folder: str) -> DataFrame:
+    return default_rate_by(applications(spark, folder), "NAME_INCOME_TYPE")
+
+
+def default_rate_by_contract_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per contract type, with case and surrounding spaces folded.
+
+    ``contract_type`` is the lower-cased, trimmed text, so ``Cash loans`` and
+    ``cash loans`` are one group.
+    """
+    folded = F.lower(strip_edges("NAME_CONTRACT_TYPE"))
+    return default_rate_by(applications(spark, folder), folded, "contract_type")
+
+
 def default_rate_by_child_count(spark: SparkSession, folder: str) -> DataFrame:
     return default_rate_by(applications(spark, folder), "CNT_CHILDREN")
 
@@ -114,6 +128,10 @@ _WEEKDAY = r"upper(regexp_replace(WEEKDAY_APPR_PROCESS_START, '^[\s\pZ]+|[\s\pZ]
 
 DEFAULT_RATE_BY_WEEKDAY_SQL = f"SELECT {_WEEKDAY} AS weekday, {_RATE} FROM loan_applications GROUP BY 1"
 DEFAULT_RATE_BY_EDUCATION_SQL = f"SELECT NAME_EDUCATION_TYPE, {_RATE} FROM loan_applications GROUP BY 1"
+DEFAULT_RATE_BY_INCOME_TYPE_SQL = f"SELECT NAME_INCOME_TYPE, {_RATE} FROM loan_applications GROUP BY 1"
+DEFAULT_RATE_BY_CONTRACT_TYPE_SQL = (
+    r"SELECT lower(regexp_replace(NAME_CONTRACT_TYPE, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS contract_type, "
+    f"{_RATE} FROM loan_applications GROUP BY 1")
 DEFAULT_RATE_BY_CHILD_COUNT_SQL = f"SELECT CNT_CHILDREN, {_RATE} FROM loan_applications GROUP BY 1"
 DEFAULT_RATE_BY_CREDIT_BAND_SQL = (
     f"SELECT CAST(trunc(AMT_CREDIT / 10000) AS BIGINT) * 10000 AS bin_lo, {_RATE} "
