@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendwise.functions.columns import utc_date
 from lendwise.sources.tables import APPLICATION_SCHEMA
 
 VALID = "valid"
@@ -76,3 +77,13 @@ def status_counts(spark: SparkSession, table_out: str, quarantine_out: str) -> D
     rejected = spark.read.parquet(quarantine_out).groupBy(F.col("reason").alias("status")).agg(
         F.count(F.lit(1)).alias("n"))
     return valid.unionByName(rejected)
+
+
+def quarantine_report(spark: SparkSession, quarantine_out: str) -> DataFrame:
+    """``reason, applied_date, n``: quarantined rows per reason and UTC submission day.
+
+    A row whose submission time did not parse counts under a null day.
+    """
+    return (spark.read.parquet(quarantine_out)
+            .groupBy("reason", utc_date("APPLIED_AT").alias("applied_date"))
+            .agg(F.count(F.lit(1)).alias("n")))
