@@ -91,3 +91,30 @@ def test_scoring_saves_the_model_and_the_scores(spark, sf001, scratch_dir):
     assert set(r.column_name for r in codes.collect()) == set(models.TEXT_FEATURES)
     scores = spark.read.parquet(f"{scratch_dir}/scores")
     assert scores.count() == models.default_scoring_new_applications(spark, sf001).count()
+
+
+def test_ticker_merge_refuses_an_existing_folder(spark, scratch_dir):
+    import pytest
+    with open(f"{scratch_dir}/A.txt", "w") as fh:
+        fh.write("101 X\n")
+    tickers.merge_line_files(spark, [f"{scratch_dir}/A.txt"], f"{scratch_dir}/out")
+    with pytest.raises(Exception, match="already exists"):
+        tickers.merge_line_files(spark, [f"{scratch_dir}/A.txt"], f"{scratch_dir}/out")
+
+
+def test_dictionary_check_fails_on_a_missing_column(spark, scratch_dir):
+    import pytest
+    from lendwise.plans import quality
+    # A made-up two-column table whose dictionary documents a third column.
+    spark.createDataFrame([(1, 0)], "SK_ID_CURR bigint, TARGET int") \
+        .write.parquet(f"{scratch_dir}/loan_applications.parquet")
+    entries = [(1, "loan_applications", "SK_ID_CURR", "id", None),
+               (2, "loan_applications", "TARGET", "label", None),
+               (3, "loan_applications", "AMT_CREDIT", "credit", None)]
+    spark.createDataFrame(entries, "entry_no int, table_name string, column_name string, "
+                                   "description string, special string") \
+        .write.parquet(f"{scratch_dir}/data_dictionary.parquet")
+    report = {r.column_name: r.status for r in quality.dictionary_schema_check(spark, scratch_dir).collect()}
+    assert report == {"SK_ID_CURR": "ok", "TARGET": "ok", "AMT_CREDIT": "missing"}
+    with pytest.raises(ValueError, match="AMT_CREDIT"):
+        quality.check_dictionary(spark, scratch_dir)
