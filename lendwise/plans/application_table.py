@@ -102,7 +102,7 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
     if not entries:
         _commit(spark, root, distinct_rows(batch), 0, BASE, batch_id)
         return True
-    if merged_batches(spark, root).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    if not merged_batches(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
         return False
     cols = [c for c in spark.read.parquet(entries[0].folder).columns if c != "copies"]
     seq = entries[-1].seq + 1

@@ -41,7 +41,8 @@ def dictionary_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 def check_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """The schema report; fails the job when any documented column is missing."""
     report = dictionary_schema_check(spark, folder)
-    missing = [r.column_name for r in report.where(F.col("status") == "missing").limit(100).collect()]
+    # At most one row per dictionary entry.
+    missing = [r.column_name for r in report.where(F.col("status") == "missing").collect()]
     if missing:
         raise ValueError(f"columns documented but missing from {APPLICATIONS}: {missing}")
     return report
