@@ -150,3 +150,22 @@ def test_blocked_search_equals_broadcast_search(spark):
     assert len(blocked) == 61 * 4 and len({key(r) for r in blocked}) == 61 * 4
     from lendwise.operators.neighbours import pairwise_distances
     assert pairwise_distances(train, queries, n_features=2, block_rows=7).count() == 430 * 61
+
+
+def test_selected_dimensions_drive_the_distance(spark):
+    from lendwise.operators.neighbours import select_dimensions
+    train = spark.createDataFrame([(0, [100.0, 1.0, 1.0], "far-first"), (1, [0.0, 5.0, 5.0], "near-first")],
+                                  "train_id long, features array<double>, label string")
+    queries = spark.createDataFrame([(0, [0.0, 1.0, 1.0])], "row_id long, features array<double>")
+    every = nearest_neighbours(train, queries, 1, n_features=3).first().label
+    tail = nearest_neighbours(select_dimensions(train, range(1, 3)), select_dimensions(queries, range(1, 3)),
+                              1, n_features=2).first().label
+    assert (every, tail) == ("near-first", "far-first")
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    from lendwise.operators.models import random_part
+    df = spark.range(2000).toDF("id")
+    train, test = random_part(df, 0.2, seed=45)
+    a, b = {r.id for r in train.collect()}, {r.id for r in test.collect()}
+    assert not a & b and len(a | b) == 2000 and 300 < len(b) < 500
