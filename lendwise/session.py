@@ -27,6 +27,8 @@ def build_session(master: str = "local[*]", app_name: str = "lendwise",
         # Streaming state (seen lines, running counts) lives in RocksDB, off the JVM heap.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        # Commit each micro-batch's state changes as a changelog; snapshots are taken in the background.
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -20,8 +20,6 @@ from lendwise.plans import application_table
 
 def _merge_into(root: str, tag: str) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         application_table.merge_batch(batch.sparkSession, root, batch, f"{tag}#{batch_id}")
     return merge
 
