@@ -57,3 +57,11 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf0001):
     assert "ReadSchema: struct<AMT_CREDIT:double>" in histogram
     extremes = plan_text(reports.credit_income_extremes(spark, sf0001))
     assert "PushedFilters: [IsNotNull(AMT_CREDIT), IsNotNull(AMT_INCOME_TOTAL)]" in extremes
+
+
+def test_neighbour_ranking_limits_each_partition_before_the_shuffle(spark, sf0001):
+    from lendwise.plans import neighbours
+    text = plan_text(neighbours.nearest_neighbour_ranking(spark, sf0001))
+    nodes = [ln.split(" ", 1)[1].strip() for ln in text.splitlines() if ln.startswith("(")]
+    tail = nodes[nodes.index("MapInPandas"):]
+    assert tail[:4] == ["MapInPandas", "Sort", "WindowGroupLimit", "Exchange"]
