@@ -65,3 +65,11 @@ def test_neighbour_ranking_limits_each_partition_before_the_shuffle(spark, sf000
     nodes = [ln.split(" ", 1)[1].strip() for ln in text.splitlines() if ln.startswith("(")]
     tail = nodes[nodes.index("MapInPandas"):]
     assert tail[:4] == ["MapInPandas", "Sort", "WindowGroupLimit", "Exchange"]
+
+
+def test_share_total_reuses_the_count_shuffle(spark, sf0001):
+    df = profiles.male_children_share(spark, sf0001)
+    df.collect()
+    text = plan_text(df)
+    assert "Subquery" in text and "ReusedExchange" in text
+    assert sum(1 for ln in text.splitlines() if ln.startswith("(") and "Scan parquet" in ln) >= 1
