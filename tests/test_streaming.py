@@ -29,7 +29,7 @@ def test_landing_appends_each_row_once_across_restarts(spark, scratch_dir):
 
 
 def _count_run(spark, src, out, ck, make):
-    drain(counts.running_counts_writer(make(application_stream(spark, src, 1)), out, ck))
+    return drain(counts.running_counts_writer(make(application_stream(spark, src, 1)), out, ck))
 
 
 def test_running_counts_resume_without_double_counting(spark, scratch_dir):
@@ -63,9 +63,10 @@ def test_watermark_drops_records_that_arrive_too_late(spark, scratch_dir):
     _land(spark, [base(2, APPLIED_AT=ts("2023-10-20 12:00:00"))], src)
     # The watermark is now 2023-10-17 12:00: the first row is late, the second is not.
     _land(spark, [base(3, APPLIED_AT=ts("2023-10-01 12:00:00")), base(4, APPLIED_AT=ts("2023-10-19 08:00:00"))], src)
-    _count_run(spark, src, out, ck, counts.daily_event_counts)
+    query = _count_run(spark, src, out, ck, counts.daily_event_counts)
     got = {str(r.applied_date): r.n for r in counts.current_counts(spark, out, ["applied_date"]).collect()}
     assert got == {"2023-10-10": 1, "2023-10-20": 1, "2023-10-19": 1}
+    assert counts.rows_dropped_by_watermark(query) == 1
 
 
 def test_streamed_upsert_matches_the_batch_fold(spark, scratch_dir):
