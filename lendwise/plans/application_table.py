@@ -14,9 +14,14 @@ a batch id already in the log is skipped, so running the same merge again
 changes nothing.  Every ``compact_every`` merges the folded rows are
 written as a new base, which bounds the number of deltas a reader folds.
 
+The log is kept in epochs.  A compaction starts a new epoch whose first
+file holds the new base and every batch id merged so far, so readers open
+only the newest committed epoch (one with a ``_SUCCESS`` marker): a
+bounded number of small files however long the table has lived.
+
 Folders of a table ``root``::
 
-    root/log/                  commit log: seq, kind ('base' or 'delta'), folder, batch_id
+    root/log/epoch-<n>/        commit log: seq, kind ('base', 'delta' or 'merged'), folder, batch_id
     root/data/<seq>-<uuid>/    distinct rows with ``copies``
 """
 
@@ -27,12 +32,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from lendwise.operators.versions import distinct_rows, fold_counted_versions
 from lendwise.plans.dedup import KEY, newest_version_order
 
-BASE, DELTA = "base", "delta"
+BASE, DELTA, MERGED = "base", "delta", "merged"
 COMPACT_EVERY = 32
 _LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), False),
                             T.StructField("kind", T.StringType(), False),
@@ -40,29 +44,58 @@ _LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), False),
                             T.StructField("batch_id", T.StringType(), False)])
 
 
-def _log(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/log")
-    except AnalysisException:
+def _epochs(spark: SparkSession, root: str) -> list[int]:
+    """Committed log epochs, oldest first (a driver-side listing of one folder)."""
+    jvm = spark.sparkContext._jvm
+    log_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/log")
+    fs = log_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(log_dir):
+        return []
+    found = []
+    for status in fs.listStatus(log_dir):
+        name = status.getPath().getName()
+        if name.startswith("epoch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[len("epoch-"):]))
+    return sorted(found)
+
+
+def _epoch_dir(root: str, epoch: int) -> str:
+    return f"{root}/log/epoch-{epoch:08d}"
+
+
+def _log(spark: SparkSession, root: str) -> tuple[int, DataFrame] | None:
+    """The newest committed epoch and its log rows."""
+    epochs = _epochs(spark, root)
+    if not epochs:
         return None
+    return epochs[-1], spark.read.schema(_LOG_SCHEMA).parquet(_epoch_dir(root, epochs[-1]))
 
 
-def _live_entries(spark: SparkSession, root: str) -> list:
-    """The newest base and the deltas after it, in commit order (a short list)."""
-    log = _log(spark, root)
-    if log is None:
-        return []
+def _live_entries(spark: SparkSession, root: str) -> tuple[int, list]:
+    """The newest epoch, and its base and later deltas in commit order (a short list)."""
+    found = _log(spark, root)
+    if found is None:
+        return -1, []
+    epoch, log = found
     base_seq = log.where(F.col("kind") == BASE).agg(F.max("seq")).first()[0]
     if base_seq is None:
-        return []
-    return log.where(F.col("seq") >= base_seq).orderBy("seq").collect()
+        return epoch, []
+    entries = (log.where(F.col("kind").isin(BASE, DELTA) & (F.col("seq") >= base_seq))
+               .orderBy("seq").collect())
+    return epoch, entries
 
 
-def _commit(spark: SparkSession, root: str, rows: DataFrame, seq: int, kind: str, batch_id: str) -> None:
+def _write_data(rows: DataFrame, root: str, seq: int) -> str:
     folder = f"{root}/data/{seq}-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def _commit(spark: SparkSession, root: str, epoch: int, rows: DataFrame, seq: int, kind: str,
+            batch_id: str) -> None:
+    folder = _write_data(rows, root, seq)
     spark.createDataFrame([(seq, kind, folder, batch_id)], _LOG_SCHEMA) \
-        .coalesce(1).write.mode("append").parquet(f"{root}/log")
+        .coalesce(1).write.mode("append").parquet(_epoch_dir(root, epoch))
 
 
 def _fold(spark: SparkSession, entries: list) -> DataFrame:
@@ -78,16 +111,17 @@ def _fold(spark: SparkSession, entries: list) -> DataFrame:
 
 def create_table(spark: SparkSession, root: str, rows: DataFrame, batch_id: str = "initial") -> None:
     """Create the table from ``rows`` (repeated rows counted as copies)."""
-    if _live_entries(spark, root):
+    if _live_entries(spark, root)[1]:
         raise ValueError(f"table already exists: {root}")
-    _commit(spark, root, distinct_rows(rows), 0, BASE, batch_id)
+    _commit(spark, root, 0, distinct_rows(rows), 0, BASE, batch_id)
 
 
 def merged_batches(spark: SparkSession, root: str) -> DataFrame:
-    log = _log(spark, root)
-    if log is None:
+    """Every batch id merged into the table (carried over from earlier epochs)."""
+    found = _log(spark, root)
+    if found is None:
         raise ValueError(f"no table at {root}")
-    return log.select("batch_id")
+    return found[1].select("batch_id")
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
@@ -98,32 +132,40 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
     latest version per id is derived on read.  Only the batch's distinct
     rows are written.  A missing table is created from the batch.
     """
-    entries = _live_entries(spark, root)
+    epoch, entries = _live_entries(spark, root)
     if not entries:
-        _commit(spark, root, distinct_rows(batch), 0, BASE, batch_id)
+        _commit(spark, root, 0, distinct_rows(batch), 0, BASE, batch_id)
         return True
     if not merged_batches(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
         return False
     cols = [c for c in spark.read.parquet(entries[0].folder).columns if c != "copies"]
     seq = entries[-1].seq + 1
-    _commit(spark, root, distinct_rows(batch.select(*cols)), seq, DELTA, batch_id)
+    _commit(spark, root, epoch, distinct_rows(batch.select(*cols)), seq, DELTA, batch_id)
     if compact_every and len(entries) >= compact_every:
         compact(spark, root)
     return True
 
 
 def compact(spark: SparkSession, root: str) -> None:
-    """Write the folded rows as a new base; later readers skip the older folders."""
-    entries = _live_entries(spark, root)
+    """Write the folded rows as a new base and start a new log epoch.
+
+    The new epoch's first log file holds the base and every batch id merged
+    so far, written in one job, so the epoch is either complete or absent.
+    """
+    epoch, entries = _live_entries(spark, root)
     if len(entries) < 2:
         return
     seq = entries[-1].seq + 1
-    _commit(spark, root, _fold(spark, entries), seq, BASE, f"compaction-{seq}")
+    folder = _write_data(_fold(spark, entries), root, seq)
+    carried = merged_batches(spark, root).where(F.col("batch_id") != "").distinct().select(
+        F.lit(seq).cast("long").alias("seq"), F.lit(MERGED).alias("kind"), F.lit("").alias("folder"), "batch_id")
+    base = spark.createDataFrame([(seq, BASE, folder, f"compaction-{seq}")], _LOG_SCHEMA)
+    base.unionByName(carried).coalesce(1).write.mode("errorifexists").parquet(_epoch_dir(root, epoch + 1))
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct rows of the table with their ``copies``."""
-    entries = _live_entries(spark, root)
+    entries = _live_entries(spark, root)[1]
     if not entries:
         raise ValueError(f"no table at {root}")
     return _fold(spark, entries)

@@ -76,8 +76,12 @@ def test_compaction_keeps_the_result_and_the_batch_log(spark, scratch_dir):
     root = f"{scratch_dir}/compacted"
     for i, rows in enumerate(batches):
         application_table.merge_batch(spark, root, applications_frame(spark, rows), f"b{i}", compact_every=2)
-    log = spark.read.parquet(f"{root}/log")
-    assert log.where((F.col("kind") == "base") & (F.col("seq") > 0)).count() >= 1
+    import glob
+    epochs = sorted(glob.glob(f"{root}/log/epoch-*"))
+    assert len(epochs) >= 2
+    newest = spark.read.parquet(epochs[-1])
+    assert newest.where((F.col("kind") == "base") & (F.col("seq") > 0)).count() == 1
+    assert {"b0", "b1"} <= {r.batch_id for r in newest.collect()}
     # A batch merged before the compaction is still recognised.
     assert not application_table.merge_batch(spark, root, applications_frame(spark, batches[0]), "b0")
     got = sorted(tuple(r) for r in application_table.read_latest(spark, root).select(*cols).collect())
