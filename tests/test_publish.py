@@ -118,3 +118,10 @@ def test_dictionary_check_fails_on_a_missing_column(spark, scratch_dir):
     assert report == {"SK_ID_CURR": "ok", "TARGET": "ok", "AMT_CREDIT": "missing"}
     with pytest.raises(ValueError, match="AMT_CREDIT"):
         quality.check_dictionary(spark, scratch_dir)
+
+
+def test_command_line_runs_a_job_to_parquet(spark, sf0001, scratch_dir):
+    from lendwise.cli import jobs, main
+    assert "credit_histogram" in jobs() and "approx_knn_prediction" in jobs()
+    assert main(["credit_histogram", sf0001, "--out", f"{scratch_dir}/cli"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/cli").count() == reports.credit_histogram(spark, sf0001).count()
