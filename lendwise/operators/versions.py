@@ -28,22 +28,28 @@ def newest_first_key(received: str, *larger_first: str) -> Column:
 
 
 def latest_versions(df: DataFrame, key: str, order: Column, copies: str = "copies",
-                    versions: str = "versions") -> DataFrame:
-    """The version of each ``key`` with the greatest ``order``, all its columns,
-    plus ``copies`` (rows with the key) and ``versions`` (distinct rows)."""
-    cols = df.columns
+                    versions: str = "versions", columns: list[str] | None = None) -> DataFrame:
+    """The version of each ``key`` with the greatest ``order``, its columns,
+    plus ``copies`` (rows with the key) and ``versions`` (distinct rows).
+
+    ``columns`` limits the survivor's columns that are carried through the
+    per-key shuffle (all by default); the distinct step still compares
+    whole rows.
+    """
+    keep = [c for c in (columns or df.columns) if c != key]
     counted = distinct_rows(df, "_copies")
     folded = counted.groupBy(key).agg(
         F.sum("_copies").alias(copies),
         F.count(F.lit(1)).alias(versions),
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != key]), order).alias("_row"))
+        F.max_by(F.struct(*[F.col(c) for c in keep]), order).alias("_row"))
     return folded.select(key, "_row.*", copies, versions)
 
 
 def fold_counted_versions(counted: DataFrame, key: str, order: Column, copies_in: str = "copies",
-                          copies: str = "copies", versions: str = "versions") -> DataFrame:
+                          copies: str = "copies", versions: str = "versions",
+                          columns: list[str] | None = None) -> DataFrame:
     """``latest_versions`` over rows that are already distinct and carry counts."""
-    cols = [c for c in counted.columns if c not in (key, copies_in)]
+    cols = [c for c in (columns or counted.columns) if c not in (key, copies_in)]
     folded = counted.groupBy(key).agg(
         F.sum(copies_in).alias("_copies_total"),
         F.count(F.lit(1)).alias("_versions"),

@@ -171,6 +171,6 @@ def read_versions(spark: SparkSession, root: str) -> DataFrame:
     return _fold(spark, entries)
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The surviving full row per id with ``copies`` and ``versions``."""
-    return fold_counted_versions(read_versions(spark, root), KEY, newest_version_order())
+def read_latest(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The surviving row per id (all columns, or ``columns``) with ``copies`` and ``versions``."""
+    return fold_counted_versions(read_versions(spark, root), KEY, newest_version_order(), columns=columns)

@@ -37,14 +37,17 @@ def write_distinct_applications(spark: SparkSession, folder: str, out: str) -> N
     distinct_applications(applications(spark, folder)).write.mode("errorifexists").parquet(out)
 
 
-def latest_applications(df: DataFrame) -> DataFrame:
-    """The surviving full row per id with ``copies`` and ``versions``."""
-    return latest_versions(df, KEY, newest_version_order())
+def latest_applications(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The surviving row per id (all columns, or ``columns``) with ``copies`` and ``versions``."""
+    return latest_versions(df, KEY, newest_version_order(), columns=columns)
 
 
 def application_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest delivered version of each application id."""
-    latest = latest_applications(applications(spark, folder))
+    """The latest delivered version of each application id.
+
+    Only the survivor's reported columns travel through the per-id shuffle.
+    """
+    latest = latest_applications(applications(spark, folder), SURVIVOR_COLUMNS)
     return latest.select(KEY, *SURVIVOR_COLUMNS, "copies", "versions")
 
 

@@ -131,7 +131,7 @@ def fit_and_score_new(spark: SparkSession, folder: str):
 
     Returns ``(code_book, tree_model, scores)``.
     """
-    latest = latest_applications(applications(spark, folder))
+    latest = latest_applications(applications(spark, folder), [LABEL, "RECEIVED_AT", *FEATURES])
     rows = drop_incomplete(latest.select(KEY, LABEL, "RECEIVED_AT", *FEATURES), FEATURES)
     old = rows.where(before_utc("RECEIVED_AT", SCORING_CUTOFF))
     new = rows.where(~before_utc("RECEIVED_AT", SCORING_CUTOFF))
