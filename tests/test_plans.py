@@ -73,3 +73,12 @@ def test_share_total_reuses_the_count_shuffle(spark, sf0001):
     text = plan_text(df)
     assert "Subquery" in text and "ReusedExchange" in text
     assert sum(1 for ln in text.splitlines() if ln.startswith("(") and "Scan parquet" in ln) >= 1
+
+
+@pytest.mark.parametrize("job", [fn for fn in _jobs() if fn.__module__ == profiles.__name__], ids=lambda f: f.__name__)
+def test_profile_scans_read_a_few_columns(spark, sf0001, job):
+    text = plan_text(job(spark, sf0001))
+    schemas = [ln for ln in text.splitlines() if ln.startswith("ReadSchema: struct<")]
+    assert schemas
+    for schema in schemas:
+        assert schema.count(":") <= 4, schema
