@@ -44,19 +44,20 @@ _LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), False),
                             T.StructField("batch_id", T.StringType(), False)])
 
 
-def _epochs(spark: SparkSession, root: str) -> list[int]:
-    """Committed log epochs, oldest first (a driver-side listing of one folder)."""
+def _newest_epoch(spark: SparkSession, root: str) -> int | None:
+    """The newest committed log epoch (one folder listing, then a marker check
+    per epoch from the newest down until a committed one is found)."""
     jvm = spark.sparkContext._jvm
     log_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/log")
     fs = log_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(log_dir):
-        return []
-    found = []
-    for status in fs.listStatus(log_dir):
-        name = status.getPath().getName()
-        if name.startswith("epoch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len("epoch-"):]))
-    return sorted(found)
+        return None
+    named = sorted(((int(st.getPath().getName()[len("epoch-"):]), st.getPath()) for st in fs.listStatus(log_dir)
+                    if st.getPath().getName().startswith("epoch-")), key=lambda e: e[0], reverse=True)
+    for epoch, path in named:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return epoch
+    return None
 
 
 def _epoch_dir(root: str, epoch: int) -> str:
@@ -65,10 +66,10 @@ def _epoch_dir(root: str, epoch: int) -> str:
 
 def _log(spark: SparkSession, root: str) -> tuple[int, DataFrame] | None:
     """The newest committed epoch and its log rows."""
-    epochs = _epochs(spark, root)
-    if not epochs:
+    epoch = _newest_epoch(spark, root)
+    if epoch is None:
         return None
-    return epochs[-1], spark.read.schema(_LOG_SCHEMA).parquet(_epoch_dir(root, epochs[-1]))
+    return epoch, spark.read.schema(_LOG_SCHEMA).parquet(_epoch_dir(root, epoch))
 
 
 def _live_entries(spark: SparkSession, root: str) -> tuple[int, list]:
