@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import language, packing, quality, simhash, token_counts, top_k, url_rules
+from lendwise.llm import (decontamination, language, packing, quality, simhash, token_counts, top_k,
+                          url_rules)
 from lendwise.sources.tables import read_table
 
 
@@ -97,3 +98,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates."""
     return (simhash.near_duplicates(documents(spark, folder))
             .withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in benchmark passages, and a digest of the items concerned."""
+    return (decontamination.contamination(documents(spark, folder), read_table(spark, folder, "benchmark"))
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                    (F.col("n_hit") > 0).alias("contaminated")))
