@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import (decontamination, language, packing, quality, simhash, token_counts, top_k,
-                          url_rules)
+from lendwise.llm import (decontamination, language, packing, quality, simhash, substring_dedup, token_counts,
+                          top_k, url_rules)
 from lendwise.sources.tables import read_table
 
 
@@ -106,3 +106,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the passages that an earlier one has, as counts and a digest."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return (substring_dedup.without_copied_passages(docs)
+            .select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(F.col("cut.kept").cast("binary"), 256).alias("kept_sha256")))
