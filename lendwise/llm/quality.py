@@ -87,15 +87,18 @@ def dual_coordinate_descent(rows: list[np.ndarray], ratio: np.ndarray, good: np.
 def logistic_fit(margins: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and offset of the probability curve, by damped Newton steps with softened targets."""
     n1, n0 = good.sum(), (~good).sum()
+    if not len(good):
+        return 0.0, 0.0
     target = np.where(good, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
-    x = np.stack([margins, np.ones(len(margins))])
-    curve = np.array([1.0, 0.0])
+    middle, spread = margins.mean(), margins.std() or 1.0
+    x = np.stack([(margins - middle) / spread, np.ones(len(margins))])
+    curve = np.array([0.0, np.log((n1 + 1) / (n0 + 1))])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(curve @ x, -30, 30)))
-        hessian = (x * (p * (1 - p))) @ x.T + 1e-6 * np.eye(2)
-        change = np.linalg.solve(hessian, x @ (target - p) - 1e-6 * curve)
+        hessian = (x * (p * (1 - p))) @ x.T + 1e-3 * np.eye(2)
+        change = np.linalg.solve(hessian, x @ (target - p) - 1e-3 * curve)
         curve = curve + change * min(1.0, 2.0 / max(1e-12, np.abs(change).max()))
-    return float(curve[0]), float(curve[1])
+    return float(curve[0] / spread), float(curve[1] - curve[0] * middle / spread)
 
 
 def margin(features: np.ndarray, ratio: np.ndarray, scaled: np.ndarray, bias: float) -> float:

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm import (decontamination, language, packing, quality, simhash, substring_dedup, token_counts,
-                          top_k, url_rules)
+                          top_k, toxicity, url_rules)
 from lendwise.sources.tables import read_table
 
 
 TOKEN_LIMIT = 4096
+TOXIC_FROM = 0.3
 URL_RULES = [url_rules.Rule("allow", "com", "/"), url_rules.Rule("block", "example.com", "/en/"),
              url_rules.Rule("allow", "www.example.com", "/en/"), url_rules.Rule("block", "net", "/es/"),
              url_rules.Rule("block", "net", "/fr/")]
@@ -113,3 +114,18 @@ def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     return (substring_dedup.without_copied_passages(docs)
             .select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(F.col("cut.kept").cast("binary"), 256).alias("kept_sha256")))
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> dict:
+    """Toxicity model learnt from three quarters of the labelled ids in ``docs``."""
+    learnt = fold(F.col("doc_id"), 4) != 2
+    return toxicity.fit_toxicity(docs, labelled_texts(spark, folder, docs, "toxic", learnt, toxicity.FIT_ROWS))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document.  ``held_out`` marks the ids whose labels were not used."""
+    docs = documents(spark, folder)
+    model = toxicity_model(spark, folder, docs)
+    return (docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"),
+                        toxicity.toxicity_score(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
