@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Summary accuracy: rank error is at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch (about 2% at 95%).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch (about 4% at 95%).
+DISTINCT_RSD = 0.02
 
 
 def quantiles(df: DataFrame, value: str, probabilities: list[float]) -> DataFrame:

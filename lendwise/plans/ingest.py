@@ -3,7 +3,6 @@ validate each row, write the valid rows to a table and quarantine the rest."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +13,14 @@ from lendwise.sources.tables import APPLICATION_SCHEMA
 VALID = "valid"
 # Timestamp text of the landing files: UTC wall time with microseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Stands for null in the landing files, so that empty text stays empty text.
+NULL_MARK = r"\N"
+# Raw text of a row with a value that its column's type can't hold.
+RAW_ROW = "_unreadable_row"
+UNREADABLE = "unreadable_value"
+# Files with line breaks inside values load as a whole, so their size sets the parallelism.
+ROWS_PER_FILE = 200_000
+_CSV_OPTIONS = {"header": True, "nullValue": NULL_MARK, "escape": '"'}
 
 
 def read_application_csv(spark: SparkSession, path: str, schema: T.StructType = APPLICATION_SCHEMA,
@@ -22,10 +29,12 @@ def read_application_csv(spark: SparkSession, path: str, schema: T.StructType =
 
     The header must name the schema's columns (``enforceSchema`` off), so a
     file with shifted or renamed columns fails instead of loading garbage.
-    A field that does not parse as its declared type becomes null, which
-    the validation rules then reject.  Files are split across tasks.
+    A field that does not parse as its declared type becomes null, and the
+    row's text is then kept in ``RAW_ROW``.  Quoted values may hold line breaks.
     """
-    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    with_raw = T.StructType([*schema.fields, T.StructField(RAW_ROW, T.StringType())])
+    return (spark.read.schema(with_raw).options(**_CSV_OPTIONS).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", RAW_ROW).option("multiLine", True)
             .option("enforceSchema", False).option("timestampFormat", timestamp_format).csv(path))
 
 
@@ -35,8 +44,8 @@ def write_application_csv(df: DataFrame, path: str, timestamp_format: str = CSV_
     Leading and trailing spaces are kept (the CSV writer trims them by
     default), so values such as ``' M'`` survive the round trip.
     """
-    (df.write.mode("errorifexists").option("header", True).option("timestampFormat", timestamp_format)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    (df.write.mode("errorifexists").options(**_CSV_OPTIONS).option("timestampFormat", timestamp_format)
+     .option("maxRecordsPerFile", ROWS_PER_FILE).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def rejection_reason() -> Column:
@@ -46,6 +55,7 @@ def rejection_reason() -> Column:
             .when(F.col("AMT_CREDIT").isNull(), F.lit("missing_credit"))
             .when(~(F.col("AMT_CREDIT") > 0), F.lit("bad_credit"))
             .when(F.col("DAYS_BIRTH").isNull() | ~(F.col("DAYS_BIRTH") < 0), F.lit("bad_age"))
+            .when(F.col(RAW_ROW).isNotNull(), F.lit(UNREADABLE))
             .otherwise(F.lit(VALID)))
 
 
@@ -54,19 +64,15 @@ def ingest_application_csv(spark: SparkSession, csv_path: str, table_out: str, q
                            timestamp_format: str = CSV_TIMESTAMP_FORMAT) -> DataFrame:
     """Validate landing CSV files into a clean table and a quarantine folder.
 
-    The parsed rows are persisted to executor disk so the CSV text is parsed
-    once for both writes; a lost executor's share is re-parsed from the
-    files.  Returns ``status, n`` counted from what was written.
+    The files are read once for each of the two outputs; nothing is kept on
+    the executors.  Quarantined rows with an unreadable value keep their raw
+    text.  Returns ``status, n`` counted from what was written.
     """
     checked = (read_application_csv(spark, csv_path, schema, timestamp_format)
                .withColumn("status", rejection_reason()))
-    checked = checked.persist(StorageLevel.DISK_ONLY)
-    try:
-        checked.where(F.col("status") == VALID).drop("status").write.mode("errorifexists").parquet(table_out)
-        (checked.where(F.col("status") != VALID).withColumnRenamed("status", "reason")
-         .write.mode("errorifexists").parquet(quarantine_out))
-    finally:
-        checked.unpersist()
+    checked.where(F.col("status") == VALID).drop("status", RAW_ROW).write.mode("errorifexists").parquet(table_out)
+    (checked.where(F.col("status") != VALID).withColumnRenamed("status", "reason")
+     .write.mode("errorifexists").parquet(quarantine_out))
     return status_counts(spark, table_out, quarantine_out)
 
 

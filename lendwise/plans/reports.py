@@ -87,7 +87,8 @@ def income_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("AMT_INCOME_TOTAL").alias("_mean"), F.stddev_pop("AMT_INCOME_TOTAL").alias("_sd"))
     stats = broadcast_if_small(stats)
     joined = apps.join(stats, apps["NAME_INCOME_TYPE"].eqNullSafe(stats["_type"]))
-    return (joined.where(F.col("AMT_INCOME_TOTAL") > F.col("_mean") + F.lit(5.0) * F.col("_sd"))
+    # Equal incomes have no deviation, though their mean may round below them.
+    return (joined.where((F.col("_sd") > 0) & (F.col("AMT_INCOME_TOTAL") > F.col("_mean") + F.lit(5.0) * F.col("_sd")))
             .select("SK_ID_CURR", "NAME_INCOME_TYPE", "AMT_INCOME_TOTAL",
                     ((F.col("AMT_INCOME_TOTAL") - F.col("_mean")) / F.col("_sd")).alias("z")))
 

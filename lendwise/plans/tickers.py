@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.operators.sets import counts_per_source, union_distinct
+from lendwise.operators.sketches import DISTINCT_RSD
 from lendwise.sources.sinks import write_key_value
 from lendwise.sources.tables import TICKER_LINES, read_table
 from lendwise.sources.text import scan_lines, with_file_positions
@@ -74,7 +75,7 @@ def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Exact line count and a HyperLogLog++ estimate of distinct lines per file."""
     return (_lines(spark, folder).groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.approx_count_distinct("line", 0.01).alias("approx_distinct")))
+                 F.approx_count_distinct("line", DISTINCT_RSD).alias("approx_distinct")))
 
 
 TICKER_LIST_MERGE_SQL = (
