@@ -41,7 +41,9 @@ PREFIXES = (4, 5, 6, 7)
 FIT_ROWS = 16_000
 MIN_TOXIC_TEXTS = 3
 MIN_EVIDENCE = 1.5
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
+# Features that a task counts before it passes the counts on.
+COUNTED_FEATURES = 100_000
 
 
 def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -162,12 +164,19 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label
     def counts(texts: DataFrame, among: set[str] | None) -> DataFrame:
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reader, found = Reader(model), Counter()
+
+            def report() -> pa.RecordBatch:
+                return pa.RecordBatch.from_pydict({"feature": pa.array(found.keys(), pa.string()),
+                                                   "n": pa.array(found.values(), pa.int64())})
+
             for batch in batches:
                 for value in batch.column(0):
                     features = {feature for word in reader.read(value.as_py()) for feature in reader.features(word)}
                     found.update(features if among is None else features & among)
-            yield pa.RecordBatch.from_pydict({"feature": pa.array(found.keys(), pa.string()),
-                                              "n": pa.array(found.values(), pa.int64())})
+                    if len(found) >= COUNTED_FEATURES:
+                        yield report()
+                        found.clear()
+            yield report()
 
         return texts.select("text").mapInArrow(counted, "feature string, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
