@@ -3,8 +3,9 @@
 A document costs ``linear * n + quadratic * n**2`` for its ``n`` tokens, since
 attention grows with the square.  Documents are placed in descending order,
 each into the sequence of lowest cost so far that still has room.  One that
-fits nowhere whole is cut over the sequences that have room, so all but the
-last few tokens of a group's sequences are filled.
+fits nowhere whole is cut over the sequences that have room.  What a group has
+beyond full sequences goes to shorter ones whose lengths are powers of two, so
+that every sequence is full and none needs padding.
 
 Tokenising and packing happen in the same task over groups of about
 ``GROUP_TOKENS`` tokens, so token ids never cross the network.
@@ -56,26 +57,28 @@ def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[Piece]:
             tails.append((length - whole, item, whole))
     total = sum(length for length, _, _ in tails)
     tails.sort(key=lambda tail: (-tail[0], tail[1]))
-    open_sequences = [(0.0, sequence + i, 0) for i in range(-(-total // capacity))]  # cost, number, tokens used
+    rest = total % capacity
+    sizes = [capacity] * (total // capacity) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
+    open_sequences = [(0.0, sequence + i, size, 0) for i, size in enumerate(sizes)]  # cost, number, room, tokens
 
     for length, item, start in tails:
         passed = []
-        while open_sequences and capacity - open_sequences[0][2] < length:
+        while open_sequences and open_sequences[0][2] < length:
             passed.append(heappop(open_sequences))
         if open_sequences:
             places = [heappop(open_sequences)]
         else:  # no sequence has room for all of it
             places, room = [], 0
-            passed.sort(key=lambda x: x[2])
+            passed.sort(key=lambda x: -x[2])
             while room < length:
                 places.append(passed.pop(0))
-                room += capacity - places[-1][2]
-        for cost, number, used in places:
-            part = min(length, capacity - used)
+                room += places[-1][2]
+        for cost, number, free, used in places:
+            part = min(length, free)
             pieces.append(Piece(item, start, part, number, used))
-            start, length, used = start + part, length - part, used + part
-            if used < capacity:
-                passed.append((cost + document_cost(part), number, used))
+            start, length = start + part, length - part
+            if part < free:
+                passed.append((cost + document_cost(part), number, free - part, used + part))
         for entry in passed:
             heappush(open_sequences, entry)
     return pieces
