@@ -15,7 +15,8 @@ Lempel-Ziv parsing, with passages of ``WINDOW`` words as the shortest factor:
 
 Windows are compared by 64-bit hashes.  Only one row per block and the windows
 at factor boundaries are shuffled, and groups are reduced to their first
-document before the shuffle.
+document before the shuffle.  The first documents are written before they are
+joined back, so that Spark can split a passage that very many documents share.
 """
 
 from __future__ import annotations
@@ -152,12 +153,13 @@ def duplicate_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     owner = T.StructType([T.StructField("key", key_type), T.StructField("version", T.LongType())])
     found, index_path = scratch.write(texts.mapInArrow(indexed, T.StructType(
         [*owner.fields, *T._parse_datatype_string(f"{span}, anchor long, content long").fields])))
-    anchors = (found.groupBy("anchor").agg(F.min("key").alias("earliest"), F.max("key").alias("latest"),
-                                           (F.min("content") == F.max("content")).alias("uniform"))
-               .where("earliest < latest").drop("latest"))
-    shared, shared_path = scratch.write(found.join(anchors, "anchor").where("not uniform or key > earliest")
+    anchors, anchors_path = scratch.write(found.groupBy("anchor").agg(F.min("key").alias("earliest"), F.max("key").alias("latest"),
+                                               (F.min("content") == F.max("content")).alias("uniform"))
+                                          .where("earliest < latest").drop("latest"))
+    shared, _ = scratch.write(found.join(anchors, "anchor").where("not uniform or key > earliest")
                                         .select(*names, "first", "windows", "uniform"))
     scratch.drop(index_path)
+    scratch.drop(anchors_path)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,8 +171,8 @@ def duplicate_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     edges = shared.where("not uniform").groupBy(*names).agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
     windows, _ = scratch.write(texts.dropDuplicates(names).join(edges, names).select(*names, "text", "spans").mapInArrow(
         compared, T.StructType([*owner.fields, *T._parse_datatype_string("first int, content long").fields])))
-    earliest = (windows.groupBy("content").agg(F.min("key").alias("earliest"), F.max("key").alias("latest"))
-                .where("earliest < latest").drop("latest"))
+    earliest, _ = scratch.write(windows.groupBy("content").agg(F.min("key").alias("earliest"), F.max("key").alias("latest"))
+                                .where("earliest < latest").drop("latest"))
     copied = windows.join(earliest, "content").where("key > earliest").select(*names, "first", F.lit(1).alias("windows"))
     return (shared.where("uniform").select(*names, "first", "windows").union(copied)
             .groupBy(*names).agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
