@@ -1,177 +1,70 @@
-"""A versioned application table on plain parquet files, merged by id.
-
-The table keeps every distinct delivered row once with its copy count
-(``copies``), so the latest version per id, the number of copies and the
-number of distinct versions can always be derived, whatever order
-deliveries arrive in.
-
-A merge only appends: it writes the batch's distinct rows as a new delta
-folder and then appends one row to a commit log naming the folder and
-the batch.  Its cost follows the batch, not the table.  Readers fold the
-newest base folder and the deltas logged after it (one aggregate on a
-hash of the whole row), so a merge that fails half-way is invisible, and
-a batch id already in the log is skipped, so running the same merge again
-changes nothing.  Every ``compact_every`` merges the folded rows are
-written as a new base, which bounds the number of deltas a reader folds.
-
-The log is kept in epochs.  A compaction starts a new epoch whose first
-file holds the new base and every batch id merged so far, so readers open
-only the newest committed epoch (one with a ``_SUCCESS`` marker): a
-bounded number of small files however long the table has lived.
-
-Folders of a table ``root``::
-
-    root/log/epoch-<n>/        commit log: seq, kind ('base', 'delta' or 'merged'), folder, batch_id
-    root/data/<seq>-<uuid>/    distinct rows with ``copies``
+"""An application table that later batches are merged into by id.
+
+Two Parquet tables below ``root``, both partitioned by a hash bucket of the id::
+
+    root/versions/id_bucket=<n>/batch=<b>/   distinct rows of one batch, with their ``copies``
+    root/latest/id_bucket=<n>/               one row per id: its latest version, ``copies`` and ``versions``
+
+A merge writes the batch's distinct rows under its own name and then rebuilds
+``latest`` in the buckets that the batch touches; other buckets stay as they
+are.  Both writes replace whole partitions, so running a merge again, also
+after it broke off half-way, gives the same table.  Versions are kept, so the
+result doesn't depend on the order in which batches arrive.
+
+One merge runs at a time.  Spark replaces the partitions one after another at
+the end of the write: a reader in that moment may see some buckets before and
+others after the merge, or miss one, and should read again.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendwise.operators.versions import distinct_rows, fold_counted_versions
 from lendwise.plans.dedup import KEY, newest_version_order
 
-BASE, DELTA, MERGED = "base", "delta", "merged"
-COMPACT_EVERY = 32
-_LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), False),
-                            T.StructField("kind", T.StringType(), False),
-                            T.StructField("folder", T.StringType(), False),
-                            T.StructField("batch_id", T.StringType(), False)])
-
-
-def _newest_epoch(spark: SparkSession, root: str) -> int | None:
-    """The newest committed log epoch (one folder listing, then a marker check
-    per epoch from the newest down until a committed one is found)."""
-    jvm = spark.sparkContext._jvm
-    log_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/log")
-    fs = log_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(log_dir):
-        return None
-    named = sorted(((int(st.getPath().getName()[len("epoch-"):]), st.getPath()) for st in fs.listStatus(log_dir)
-                    if st.getPath().getName().startswith("epoch-")), key=lambda e: e[0], reverse=True)
-    for epoch, path in named:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            return epoch
-    return None
-
-
-def _epoch_dir(root: str, epoch: int) -> str:
-    return f"{root}/log/epoch-{epoch:08d}"
-
-
-def _log(spark: SparkSession, root: str) -> tuple[int, DataFrame] | None:
-    """The newest committed epoch and its log rows."""
-    epoch = _newest_epoch(spark, root)
-    if epoch is None:
-        return None
-    return epoch, spark.read.schema(_LOG_SCHEMA).parquet(_epoch_dir(root, epoch))
-
-
-def _live_entries(spark: SparkSession, root: str) -> tuple[int, list]:
-    """The newest epoch, and its base and later deltas in commit order (a short list)."""
-    found = _log(spark, root)
-    if found is None:
-        return -1, []
-    epoch, log = found
-    base_seq = log.where(F.col("kind") == BASE).agg(F.max("seq")).first()[0]
-    if base_seq is None:
-        return epoch, []
-    entries = (log.where(F.col("kind").isin(BASE, DELTA) & (F.col("seq") >= base_seq))
-               .orderBy("seq").collect())
-    return epoch, entries
-
-
-def _write_data(rows: DataFrame, root: str, seq: int) -> str:
-    folder = f"{root}/data/{seq}-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(folder)
-    return folder
-
-
-def _commit(spark: SparkSession, root: str, epoch: int, rows: DataFrame, seq: int, kind: str,
-            batch_id: str) -> None:
-    folder = _write_data(rows, root, seq)
-    spark.createDataFrame([(seq, kind, folder, batch_id)], _LOG_SCHEMA) \
-        .coalesce(1).write.mode("append").parquet(_epoch_dir(root, epoch))
-
-
-def _fold(spark: SparkSession, entries: list) -> DataFrame:
-    frames = [spark.read.parquet(e.folder) for e in entries]
-    stored = frames[0]
-    for f in frames[1:]:
-        stored = stored.unionByName(f)
-    if len(frames) == 1:
-        return stored
-    cols = [c for c in stored.columns if c != "copies"]
-    return stored.groupBy(*cols).agg(F.sum("copies").alias("copies"))
-
-
-def create_table(spark: SparkSession, root: str, rows: DataFrame, batch_id: str = "initial") -> None:
-    """Create the table from ``rows`` (repeated rows counted as copies)."""
-    if _live_entries(spark, root)[1]:
-        raise ValueError(f"table already exists: {root}")
-    _commit(spark, root, 0, distinct_rows(rows), 0, BASE, batch_id)
-
-
-def merged_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Every batch id merged into the table (carried over from earlier epochs)."""
-    found = _log(spark, root)
-    if found is None:
-        raise ValueError(f"no table at {root}")
-    return found[1].select("batch_id")
-
-
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
-                compact_every: int | None = COMPACT_EVERY) -> bool:
-    """Merge ``batch`` into the table by id; returns False when it was merged before.
-
-    New ids are inserted and existing ids gain the batch's versions; the
-    latest version per id is derived on read.  Only the batch's distinct
-    rows are written.  A missing table is created from the batch.
-    """
-    epoch, entries = _live_entries(spark, root)
-    if not entries:
-        _commit(spark, root, 0, distinct_rows(batch), 0, BASE, batch_id)
-        return True
-    if not merged_batches(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
-        return False
-    cols = [c for c in spark.read.parquet(entries[0].folder).columns if c != "copies"]
-    seq = entries[-1].seq + 1
-    _commit(spark, root, epoch, distinct_rows(batch.select(*cols)), seq, DELTA, batch_id)
-    if compact_every and len(entries) >= compact_every:
-        compact(spark, root)
-    return True
-
-
-def compact(spark: SparkSession, root: str) -> None:
-    """Write the folded rows as a new base and start a new log epoch.
-
-    The new epoch's first log file holds the base and every batch id merged
-    so far, written in one job, so the epoch is either complete or absent.
+BUCKET, BATCH = "id_bucket", "batch"
+# Buckets of a table, fixed for its life.  Choose them so that a bucket holds a few GB.
+BUCKETS = 32
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
+
+
+def _replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``rows`` in place of the partitions they belong to; a large bucket is split over tasks."""
+    (rows.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
+
+
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str, buckets: int = BUCKETS) -> None:
+    """Merge ``batch`` by id: new ids are inserted, others replaced where the batch has a later version.
+
+    The first batch creates the table.  A batch merged again under its
+    ``batch_id`` replaces itself.
     """
-    epoch, entries = _live_entries(spark, root)
-    if len(entries) < 2:
-        return
-    seq = entries[-1].seq + 1
-    folder = _write_data(_fold(spark, entries), root, seq)
-    carried = merged_batches(spark, root).where(F.col("batch_id") != "").distinct().select(
-        F.lit(seq).cast("long").alias("seq"), F.lit(MERGED).alias("kind"), F.lit("").alias("folder"), "batch_id")
-    base = spark.createDataFrame([(seq, BASE, folder, f"compaction-{seq}")], _LOG_SCHEMA)
-    base.unionByName(carried).coalesce(1).write.mode("errorifexists").parquet(_epoch_dir(root, epoch + 1))
+    _replace_partitions(distinct_rows(batch).withColumn(BUCKET, _bucket(buckets))
+                        .withColumn(BATCH, F.concat(F.lit("b"), F.md5(F.lit(batch_id)))),
+                        f"{root}/versions", BUCKET, BATCH)
+    touched = [row[0] for row in batch.select(_bucket(buckets)).distinct().collect()]  # at most ``buckets`` numbers
+    if touched:
+        stored = _versions(spark.read.parquet(f"{root}/versions").where(F.col(BUCKET).isin(touched)))
+        latest = fold_counted_versions(stored, KEY, newest_version_order())
+        _replace_partitions(latest.withColumn(BUCKET, _bucket(buckets)), f"{root}/latest", BUCKET)
+
+
+def _versions(stored: DataFrame) -> DataFrame:
+    rows = stored.drop(BUCKET, BATCH)
+    return rows.groupBy(*(c for c in rows.columns if c != "copies")).agg(F.sum("copies").alias("copies"))
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct rows of the table with their ``copies``."""
-    entries = _live_entries(spark, root)[1]
-    if not entries:
-        raise ValueError(f"no table at {root}")
-    return _fold(spark, entries)
+    """Distinct rows of all batches with their ``copies``."""
+    return _versions(spark.read.parquet(f"{root}/versions"))
 
 
-def read_latest(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """The surviving row per id (all columns, or ``columns``) with ``copies`` and ``versions``."""
-    return fold_counted_versions(read_versions(spark, root), KEY, newest_version_order(), columns=columns)
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version per id with ``copies`` and ``versions``, as stored."""
+    return spark.read.parquet(f"{root}/latest").drop(BUCKET)

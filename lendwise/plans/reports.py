@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.columns import abs_ratio
 from lendwise.operators.aggregates import formatted_histogram, histogram
-from lendwise.operators.joins import broadcast_if_small
 from lendwise.operators.ranking import extremes, top_k
 from lendwise.plans.profiles import male_children_share
 from lendwise.sources.sinks import write_csv, write_lines
@@ -79,13 +78,12 @@ def write_male_children_share(spark: SparkSession, folder: str, out: str) -> Non
 def income_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose income exceeds their income type's mean by five standard deviations.
 
-    Per-type statistics are a small aggregate that is broadcast back to the
-    rows, so a heavily populated income type never lands in a single task.
+    Spark broadcasts the few per-type statistics by their measured size, or
+    splits a heavily populated income type over several tasks.
     """
     apps = applications(spark, folder).where(F.col("AMT_INCOME_TOTAL").isNotNull())
     stats = apps.groupBy(F.col("NAME_INCOME_TYPE").alias("_type")).agg(
         F.avg("AMT_INCOME_TOTAL").alias("_mean"), F.stddev_pop("AMT_INCOME_TOTAL").alias("_sd"))
-    stats = broadcast_if_small(stats)
     joined = apps.join(stats, apps["NAME_INCOME_TYPE"].eqNullSafe(stats["_type"]))
     # Equal incomes have no deviation, though their mean may round below them.
     return (joined.where((F.col("_sd") > 0) & (F.col("AMT_INCOME_TOTAL") > F.col("_mean") + F.lit(5.0) * F.col("_sd")))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise.operators.joins import broadcast_if_small
 from lendwise.operators.positions import ordered_positions
 
 
@@ -28,7 +27,7 @@ def scan_numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
     put the file in one task.  Instead each split is numbered on its own (the
     reader keeps the order within a split), and a split's first number is
     the count of lines in the earlier splits of the same file: one small
-    table with a row per split, counted before it is broadcast.
+    table with a row per split.
     """
     raw = spark.read.text(list(paths)).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -40,7 +39,7 @@ def scan_numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
               .select("file_path", "_split",
                       F.coalesce(F.sum("_n").over(earlier), F.lit(0).cast("long")).alias("_start")))
     within = Window.partitionBy("file_path", "_split").orderBy("_seq")
-    return (raw.join(broadcast_if_small(starts), ["file_path", "_split"])
+    return (raw.join(starts, ["file_path", "_split"])
             .select("file_path", (F.col("_start") + F.row_number().over(within) - 1).alias("line_id"), "line"))
 
 

@@ -1,11 +1,10 @@
 """Keep the latest version of each application while records stream in.
 
-Each micro-batch is merged into a versioned application table by id (see
-:mod:`lendwise.plans.application_table`).  The merge is recorded under a
-batch id derived from the checkpoint and the micro-batch number, so a
-micro-batch replayed after a failure is recognised and skipped.  The table
-keeps every distinct version with its copy count, which makes the result
-independent of arrival order.
+Each micro-batch is merged into an application table by id (see
+:mod:`lendwise.plans.application_table`) under a batch id made of the
+checkpoint and the micro-batch number, so a micro-batch replayed after a
+failure replaces itself.  The table keeps every distinct version with its copy
+count, which makes the result independent of arrival order.
 """
 
 from __future__ import annotations

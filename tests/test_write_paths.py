@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from lendwise.plans import application_table
@@ -57,10 +60,10 @@ def test_merge_is_idempotent_and_order_free(spark, scratch_dir):
                       .select("SK_ID_CURR", "RECEIVED_AT", "AMT_INCOME_TOTAL", "copies", "versions").collect())
 
     one = f"{scratch_dir}/one"
-    application_table.create_table(spark, one, applications_frame(spark, early))
-    assert application_table.merge_batch(spark, one, applications_frame(spark, late), "b1")
-    assert not application_table.merge_batch(spark, one, applications_frame(spark, late), "b1")
-    assert latest(one) == want
+    application_table.merge_batch(spark, one, applications_frame(spark, early), "b0")
+    for _ in range(2):
+        application_table.merge_batch(spark, one, applications_frame(spark, late), "b1")
+        assert latest(one) == want
 
     two = f"{scratch_dir}/two"
     application_table.merge_batch(spark, two, applications_frame(spark, late), "late")
@@ -69,22 +72,33 @@ def test_merge_is_idempotent_and_order_free(spark, scratch_dir):
     assert dict((r[0], (r[3], r[4])) for r in want) == {1: (3, 1), 2: (2, 2), 3: (2, 2), 4: (1, 1)}
 
 
-def test_compaction_keeps_the_result_and_the_batch_log(spark, scratch_dir):
+def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    root = f"{scratch_dir}/bucketed"
     early, late = _versions()
-    batches = [early[:2], early[2:], late[:2], late[2:]]
+
+    def files():
+        return {path.parent.name: path.name for path in Path(root, "latest").rglob("*.parquet")}
+
+    application_table.merge_batch(spark, root, applications_frame(spark, early), "b0")
+    before = files()
+    application_table.merge_batch(spark, root, applications_frame(spark, late[:1]), "b1")
+    after = files()
+    assert len(before) == 3 and sum(after[bucket] != name for bucket, name in before.items()) == 1
+
+
+def test_a_merge_that_broke_off_is_completed_by_its_rerun(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/broken"
+    early, late = (applications_frame(spark, rows) for rows in _versions())
+    application_table.merge_batch(spark, root, early, "b0")
+
+    def fail(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as broken:  # the versions are written, the latest table isn't
+        broken.setattr(application_table, "fold_counted_versions", fail)
+        with pytest.raises(RuntimeError, match="lost"):
+            application_table.merge_batch(spark, root, late, "b1")
+    application_table.merge_batch(spark, root, late, "b1")
     cols = ["SK_ID_CURR", "RECEIVED_AT", "AMT_INCOME_TOTAL", "copies", "versions"]
-    root = f"{scratch_dir}/compacted"
-    for i, rows in enumerate(batches):
-        application_table.merge_batch(spark, root, applications_frame(spark, rows), f"b{i}", compact_every=2)
-    import glob
-    epochs = sorted(glob.glob(f"{root}/log/epoch-*"))
-    assert len(epochs) >= 2
-    newest = spark.read.parquet(epochs[-1])
-    assert newest.where((F.col("kind") == "base") & (F.col("seq") > 0)).count() == 1
-    assert {"b0", "b1"} <= {r.batch_id for r in newest.collect()}
-    # A batch merged before the compaction is still recognised.
-    assert not application_table.merge_batch(spark, root, applications_frame(spark, batches[0]), "b0")
-    got = sorted(tuple(r) for r in application_table.read_latest(spark, root).select(*cols).collect())
-    want = sorted(tuple(r) for r in latest_applications(applications_frame(spark, early + late))
-                  .select(*cols).collect())
-    assert got == want
+    want = latest_applications(early.union(late)).select(*cols).collect()
+    assert sorted(map(tuple, application_table.read_latest(spark, root).select(*cols).collect())) == sorted(map(tuple, want))
