@@ -27,6 +27,17 @@ def newest_first_key(received: str, *larger_first: str) -> Column:
     return F.struct(*parts)
 
 
+def newest_rows(df: DataFrame, key: str | list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """``columns`` of each key's row that is greatest in ``order`` (nulls lowest).
+
+    Remaining ties go to the greater other columns, so the result is
+    repeatable.  One aggregate with a map-side part; only ``columns`` move.
+    """
+    keys = [key] if isinstance(key, str) else key
+    rest = [c for c in columns if c not in (*keys, *order)]
+    return df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row")).select(*keys, "_row.*")
+
+
 def latest_versions(df: DataFrame, key: str, order: Column, copies: str = "copies",
                     versions: str = "versions", columns: list[str] | None = None) -> DataFrame:
     """The version of each ``key`` with the greatest ``order``, its columns,

@@ -3,15 +3,15 @@ a keyed hold-out split, a decision tree and multinomial naive Bayes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise.functions.columns import before_utc
 from lendwise.operators.metrics import binary_metrics
 from lendwise.operators.models import (CodeBook, as_array, assemble, category_codes, drop_incomplete,
-                                       fit_naive_bayes, fit_tree, keyed_part, naive_bayes_parameters)
-from lendwise.plans.dedup import latest_applications
+                                       fit_naive_bayes, fit_tree, keyed_part, naive_bayes_parameters, written)
+from lendwise.operators.versions import newest_rows
 from lendwise.sources.tables import applications
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
@@ -47,14 +47,14 @@ def keyed_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_frames(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Assembled training and test rows: complete rows, keyed split, codes fit on training rows."""
-    rows = drop_incomplete(_model_rows(applications(spark, folder)), FEATURES)
-    rows = rows.withColumn("_part", keyed_part(KEY))
-    train = rows.where(F.col("_part") == "train").drop("_part")
-    test = rows.where(F.col("_part") == "test").drop("_part")
-    book = CodeBook.fit(train, TEXT_FEATURES)
-    return (assemble(book.encode(train, FEATURES), FEATURES),
-            assemble(book.encode(test, FEATURES), FEATURES))
+    """Assembled training and test rows: complete rows, keyed split, codes fit on training rows.
+
+    The coded rows are written once, by part; fitting reads them many times.
+    """
+    rows = drop_incomplete(_model_rows(applications(spark, folder)), FEATURES).withColumn("part", keyed_part(KEY))
+    book = CodeBook.fit(rows.where(F.col("part") == "train"), TEXT_FEATURES)
+    coded = written(book.encode(rows, FEATURES), "holdout")
+    return tuple(assemble(coded.where(F.col("part") == part).drop("part"), FEATURES) for part in ("train", "test"))
 
 
 def _predictions(model, test: DataFrame) -> DataFrame:
@@ -80,6 +80,34 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
         F.avg((F.col(LABEL) == F.col("prediction")).cast("double")).alias("accuracy"))
 
 
+def _class_one(scored: DataFrame) -> DataFrame:
+    """Scored rows with ``score``, the model's probability of label 1 (0 if it never saw one)."""
+    return scored.withColumn("score", F.coalesce(F.get(as_array("probability"), 1), F.lit(0.0)))
+
+
+def threshold_table(scores: DataFrame, label: str = LABEL) -> DataFrame:
+    """What each cut-off on ``score`` flags and catches, highest score first.
+
+    Rows are counted per distinct score before the running sums; a tree has
+    one score per leaf, so those run over a handful of rows.
+    """
+    counts = scores.groupBy("score").agg(F.count(F.lit(1)).alias("_rows"),
+                                         F.count(F.when(F.col(label) == 1, 1)).alias("_positive"))
+    down = Window.orderBy(F.col("score").desc())
+    so_far = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    table = counts.select(
+        F.row_number().over(down).alias("step"), "score", F.sum("_rows").over(so_far).alias("flagged"),
+        F.sum("_positive").over(so_far).alias("caught"), F.sum("_positive").over(Window.partitionBy()).alias("_all"))
+    return table.select("step", "score", "flagged", "caught", (F.col("caught") / F.col("flagged")).alias("precision"),
+                        F.try_divide("caught", "_all").alias("recall"))
+
+
+def default_threshold_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out applications flagged and defaults caught at every cut-off of the tree's score."""
+    train, test = holdout_frames(spark, folder)
+    return threshold_table(_class_one(fit_tree(train, LABEL).transform(test)))
+
+
 def tree_binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts, precision, recall, F1 and accuracy of the tree, label 1 positive."""
     pred = decision_tree_holdout(spark, folder)
@@ -131,15 +159,16 @@ def fit_and_score_new(spark: SparkSession, folder: str):
 
     Returns ``(code_book, tree_model, scores)``.
     """
-    latest = latest_applications(applications(spark, folder), [LABEL, "RECEIVED_AT", *FEATURES])
-    rows = drop_incomplete(latest.select(KEY, LABEL, "RECEIVED_AT", *FEATURES), FEATURES)
-    old = rows.where(before_utc("RECEIVED_AT", SCORING_CUTOFF))
-    new = rows.where(~before_utc("RECEIVED_AT", SCORING_CUTOFF))
-    book = CodeBook.fit(old, TEXT_FEATURES)
-    model = fit_tree(assemble(book.encode(old, FEATURES), FEATURES), LABEL)
-    scored = model.transform(assemble(book.encode(new, FEATURES), FEATURES))
-    probability = F.coalesce(F.get(as_array("probability"), 1), F.lit(0.0))
-    scores = scored.select(KEY, probability.alias("probability"))
+    latest = newest_rows(applications(spark, folder), KEY, ["RECEIVED_AT", "AMT_INCOME_TOTAL", "AMT_CREDIT"],
+                         [LABEL, *FEATURES])
+    rows = (drop_incomplete(latest, FEATURES)
+            .select(KEY, LABEL, before_utc("RECEIVED_AT", SCORING_CUTOFF).alias("old"), *FEATURES))
+    rows = written(rows, "latest")
+    book = CodeBook.fit(rows.where("old"), TEXT_FEATURES)
+    coded = assemble(written(book.encode(rows, FEATURES), "scoring"), FEATURES)
+    model = fit_tree(coded.where("old"), LABEL)
+    scored = model.transform(coded.where("NOT old"))
+    scores = _class_one(scored).select(KEY, F.col("score").alias("probability"))
     scores = scores.select(KEY, (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
     return book, model, scores
 
@@ -153,9 +182,7 @@ def score_new_applications(spark: SparkSession, folder: str, model_dir: str, sco
     """Save the fitted tree and its code book, and write the scores as a parquet table."""
     book, model, scores = fit_and_score_new(spark, folder)
     model.write().save(f"{model_dir}/tree")
-    code_rows = [(c, v, k) for c, vals in book.codes.items() for v, k in vals.items()]
-    spark.createDataFrame(code_rows, "column_name string, value string, code int") \
-        .write.mode("errorifexists").parquet(f"{model_dir}/codes")
+    book.table.select("column_name", "value", "code").write.mode("errorifexists").parquet(f"{model_dir}/codes")
     scores.write.mode("errorifexists").parquet(scores_out)
 
 
@@ -167,8 +194,8 @@ def decision_tree_model_export(spark: SparkSession, folder: str) -> DataFrame:
     """
     apps = applications(spark, folder)
     book = CodeBook.fit(apps, TEXT_FEATURES)
-    rows = assemble(book.encode(drop_incomplete(_model_rows(apps), FEATURES), FEATURES), FEATURES)
-    model = fit_tree(rows, LABEL)
+    coded = written(book.encode(drop_incomplete(_model_rows(apps), FEATURES), FEATURES), "training")
+    model = fit_tree(assemble(coded, FEATURES), LABEL)
     importances = model.featureImportances.toArray()
     listing = model.toDebugString.splitlines()[1:]
     for j, name in enumerate(FEATURES):

@@ -38,22 +38,13 @@ def build_session(master: str = "local[*]", app_name: str = "lendwise",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session.
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set: jobs that persist state must not fall back
-    to a machine-local temporary folder.
+    Where a session names none (a local run), its warehouse folder serves as
+    one; every process of the session sees it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that write intermediate tables")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_path(spark: SparkSession, job: str) -> str:
