@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from lendwise.plans import (dedup, extracts, models, neighbours, profiles, quality, reports, sketches,
-                            tickers)
+from lendwise.plans import (dedup, exposure, extracts, features, models, neighbours, profiles, quality, reports,
+                            sketches, tickers)
 from lendwise.session import build_session
 
-_MODULES = (profiles, reports, extracts, tickers, dedup, quality, sketches, neighbours, models)
+_MODULES = (profiles, reports, exposure, extracts, tickers, dedup, quality, sketches, neighbours, models, features)
 
 
 def jobs() -> dict:

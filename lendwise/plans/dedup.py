@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators.versions import (distinct_rows, latest_versions, newest_first_key,
+from lendwise.operators.positions import ordered_positions
+from lendwise.operators.versions import (distinct_rows, latest_versions, newest_first_key, newest_rows,
                                          repeated_keys)
+from lendwise.session import written
 from lendwise.sources.tables import applications
 
 KEY = "SK_ID_CURR"
@@ -61,6 +63,34 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_keys(applications(spark, folder), KEY, "RECEIVED_AT")
 
 
+def version_periods(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Every delivered version of each application with its period of validity.
+
+    Rows of one id and receipt time are one version: that with the larger
+    income, then credit.  Versions are numbered in blocks of time and the end
+    of a period comes from a join with the next version, so an id with very
+    many versions is spread over tasks.
+    """
+    kept = written(newest_rows(df, [KEY, "RECEIVED_AT"], ["AMT_INCOME_TOTAL", "AMT_CREDIT"], columns), "versions")
+    numbered = (ordered_positions(kept, "RECEIVED_AT", (KEY,), F.lit(1), "version")
+                .withColumn("version", (F.col("version") + 1).cast("int")))
+    following = numbered.select(KEY, (F.col("version") - 1).alias("version"), F.col("RECEIVED_AT").alias("valid_to"))
+    others = [c for c in columns if c not in (KEY, "RECEIVED_AT")]
+    return (numbered.join(following, [KEY, "version"], "left")
+            .select(KEY, "version", F.col("RECEIVED_AT").alias("valid_from"), "valid_to", *others))
+
+
+def application_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, period, income and credit of every version of each application."""
+    return version_periods(applications(spark, folder), ["AMT_INCOME_TOTAL", "AMT_CREDIT"])
+
+
+def write_version_history(spark: SparkSession, folder: str, out: str) -> None:
+    """Write all columns of every version with its period, to read the table as of any moment."""
+    apps = applications(spark, folder)
+    version_periods(apps, apps.columns).write.mode("errorifexists").parquet(out)
+
+
 APPLICATION_EXACT_DEDUP_SQL = (
     "SELECT SK_ID_CURR, RECEIVED_AT, copies FROM "
     "(SELECT *, count(*)::BIGINT AS copies FROM loan_applications GROUP BY ALL)")
@@ -76,3 +106,10 @@ DUPLICATE_DELIVERY_REPORT_SQL = (
     "SELECT SK_ID_CURR, sum(c)::BIGINT AS copies, count(*)::BIGINT AS versions, "
     "min(RECEIVED_AT) AS first_received, max(RECEIVED_AT) AS last_received FROM d "
     "GROUP BY SK_ID_CURR HAVING sum(c) >= 2")
+APPLICATION_VERSION_HISTORY_SQL = (
+    "WITH v AS (SELECT SK_ID_CURR, RECEIVED_AT, AMT_INCOME_TOTAL, AMT_CREDIT FROM loan_applications "
+    "QUALIFY row_number() OVER (PARTITION BY SK_ID_CURR, RECEIVED_AT "
+    "ORDER BY AMT_INCOME_TOTAL DESC NULLS LAST, AMT_CREDIT DESC NULLS LAST) = 1) "
+    "SELECT SK_ID_CURR, (row_number() OVER w)::INT AS version, RECEIVED_AT AS valid_from, "
+    "lead(RECEIVED_AT) OVER w AS valid_to, AMT_INCOME_TOTAL, AMT_CREDIT FROM v "
+    "WINDOW w AS (PARTITION BY SK_ID_CURR ORDER BY RECEIVED_AT)")

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.functions.columns import canonical_int
+from lendwise.functions.columns import canonical_int, clean_weekday
 from lendwise.operators.aggregates import frequency_ranking
 from lendwise.sources.sinks import write_key_value
 from lendwise.sources.tables import EXTRACT_LINES, read_table
+from lendwise.sources.text import scan_lines
 
 TARGET_FILE, WEEKDAY_FILE = "Target.txt", "Weekday.txt"
 
@@ -58,6 +59,34 @@ def write_weekday_count(spark: SparkSession, folder: str, out: str) -> None:
     write_key_value(weekday_count(spark, folder), "value", "n", out)
 
 
+def reconcile_extracts(labels: DataFrame, weekdays: DataFrame, apps: DataFrame) -> DataFrame:
+    """Lines of the label and weekday extracts against the application table's rows, per value.
+
+    ``labels`` and ``weekdays`` have a ``line`` column; header lines are
+    ignored.  Shares are of the column's lines or rows.
+    """
+    def tally(rows: DataFrame, column: str, value, side: str) -> DataFrame:
+        return (rows.groupBy(F.lit(column).alias("column_name"), value.alias("value"))
+                .agg(F.count(F.lit(1)).alias(side)))
+
+    target, weekday = "TARGET", "WEEKDAY_APPR_PROCESS_START"
+    in_files = (tally(labels.where(F.col("line") != target), target, canonical_int("line"), "n_file")
+                .unionByName(tally(weekdays.where(F.col("line") != weekday), weekday, clean_weekday("line"), "n_file")))
+    in_table = (tally(apps, target, F.col(target).cast("string"), "n_table")
+                .unionByName(tally(apps, weekday, clean_weekday(weekday), "n_table")))
+    both = (in_files.unionByName(in_table, allowMissingColumns=True).groupBy("column_name", "value")
+            .agg(*[F.coalesce(F.sum(n), F.lit(0).cast("long")).alias(n) for n in ("n_file", "n_table")]))
+    totals = both.groupBy("column_name").agg(F.sum("n_file").alias("_file"), F.sum("n_table").alias("_table"))
+    return both.join(totals, "column_name").select(
+        "column_name", "value", "n_file", "n_table", F.try_divide("n_file", "_file").alias("share_file"),
+        F.try_divide("n_table", "_table").alias("share_table"))
+
+
+def reconcile_extract_files(spark: SparkSession, labels: str, weekdays: str, apps: DataFrame) -> DataFrame:
+    """:func:`reconcile_extracts` of two text files with one value per line."""
+    return reconcile_extracts(scan_lines(spark, labels, line_end="\n"), scan_lines(spark, weekdays, line_end="\n"), apps)
+
+
 _VALID = "regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS INTEGER) IS NOT NULL"
 
 TARGET_LINE_CANONICALIZATION_SQL = (

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from lendwise.functions.columns import before_utc
 from lendwise.operators.metrics import binary_metrics
 from lendwise.operators.models import (CodeBook, as_array, assemble, category_codes, drop_incomplete,
-                                       fit_naive_bayes, fit_tree, keyed_part, naive_bayes_parameters, written)
+                                       fit_naive_bayes, fit_tree, keyed_part, naive_bayes_parameters)
 from lendwise.operators.versions import newest_rows
+from lendwise.session import written
 from lendwise.sources.tables import applications
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"

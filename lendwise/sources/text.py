@@ -9,13 +9,14 @@ from pyspark.sql import types as T
 from lendwise.operators.positions import ordered_positions
 
 
-def scan_lines(spark: SparkSession, *paths: str) -> DataFrame:
+def scan_lines(spark: SparkSession, *paths: str, line_end: str | None = None) -> DataFrame:
     """Read text files into ``line`` rows, line endings removed.
 
     Several paths are concatenated with repeats kept; blank lines and
-    trailing spaces stay.  ``file_name`` names the source file.
+    trailing spaces stay.  ``file_name`` names the source file.  Lines end at
+    ``line_end``, by default at any of the usual line endings.
     """
-    return (spark.read.text(list(paths))
+    return (spark.read.text(list(paths), lineSep=line_end)
             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")))
 
 

@@ -112,7 +112,7 @@ def test_a_hot_line_is_spread_and_still_emitted_once(spark, scratch_dir):
 
 def test_a_replayed_micro_batch_changes_nothing(spark, scratch_dir):
     """A batch re-run after a failure (same id, same rows) is written once."""
-    from lendwise.streaming.counts import _write_changes
+    from lendwise.streaming.counts import write_changes
     from lendwise.streaming.upsert import _merge_into
     rows = applications_frame(spark, [base(1), base(1), base(2)])
     merge = _merge_into(f"{scratch_dir}/table", "stream")
@@ -121,7 +121,7 @@ def test_a_replayed_micro_batch_changes_nothing(spark, scratch_dir):
     latest = {r.SK_ID_CURR: r.copies for r in application_table.read_latest(spark, f"{scratch_dir}/table").collect()}
     assert latest == {1: 2, 2: 1}
     changes = spark.createDataFrame([("MONDAY", 3)], "WEEKDAY_APPR_PROCESS_START string, n long")
-    write = _write_changes(f"{scratch_dir}/counts")
+    write = write_changes(f"{scratch_dir}/counts")
     write(changes, 4)
     write(changes, 4)
     assert spark.read.parquet(f"{scratch_dir}/counts").count() == 1
