@@ -63,8 +63,8 @@ def test_neighbour_ranking_limits_each_partition_before_the_shuffle(spark, sf000
     from lendwise.plans import neighbours
     text = plan_text(neighbours.nearest_neighbour_ranking(spark, sf0001))
     nodes = [ln.split(" ", 1)[1].strip() for ln in text.splitlines() if ln.startswith("(")]
-    tail = nodes[nodes.index("MapInPandas"):]
-    assert tail[:4] == ["MapInPandas", "Sort", "WindowGroupLimit", "Exchange"]
+    tail = nodes[nodes.index("FlatMapCoGroupsInPandas"):]
+    assert tail[:4] == ["FlatMapCoGroupsInPandas", "Sort", "WindowGroupLimit", "Exchange"]
 
 
 def test_share_total_reuses_the_count_shuffle(spark, sf0001):
