@@ -2,9 +2,11 @@
 
 Writers hide words behind digits and symbols (``l0ser``), spaces or dots between
 letters (``l o s e r``) and repeated letters (``looooser``).  Such a spelling is
-a noisy version of a word: it is laid out as a lattice of letters it may stand
-for, and the most likely path under a letter trigram model of the whole corpus
-restores the word (Viterbi decoding).
+a noisy version of one or more words: it is laid out as a lattice of letters it
+may stand for and, where letters are set apart, of gaps between words.  The most
+likely path restores the words (Viterbi decoding).  A path spells each word
+either as a frequent word of the labelled texts or by a letter trigram model of
+the whole corpus.
 
 A text is then scored by its two most telling words.  The evidence of a word or
 of a word's beginning is the log ratio of its frequency among toxic and among
@@ -36,12 +38,19 @@ REPLACED = r"[^\W\d_]*[013457-9@$!|+](?=[013457-9@$!|+]*[^\W\d_])(?:[013457-9@$!
 REPLACED_SIGN = r"[013457-9@$!|+][^\W\d_]"
 # Four or more single letters set apart.
 SPACED = r"(?<![^\W_])[^\W\d_](?:[ ._*-][^\W\d_]){3,}(?![^\W_])"
+SEPARATORS = " ._*-"
 REPEATED = r"(.)\1\1"
+# Frequent words that restored spellings are compared with, and their longest length; others are read by their letters.
+KNOWN_WORDS = 30_000
+KNOWN_LETTERS = 32
+# Log probability that a word is none of them.
+NEW_WORD = -4.0
 PREFIXES = (4, 5, 6, 7)
 FIT_ROWS = 16_000
 MIN_TOXIC_TEXTS = 3
 MIN_EVIDENCE = 1.5
 MEMO_WORDS = 150_000
+MEMO_LETTERS = 64
 # Features that a task counts before it passes the counts on.
 COUNTED_FEATURES = 100_000
 
@@ -72,61 +81,113 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log((table + 4 * after_one) / (table.sum(axis=2, keepdims=True) + 4)).astype(np.float32)
 
 
-def restore(spelling: str, model: np.ndarray) -> str:
-    """Most likely word behind a disguised spelling (in lower case)."""
+def known_words(sample: DataFrame, sizes: dict[bool, int]) -> dict[str, float | None]:
+    """Log probability of the most frequent words of ``sample``; beginnings of words that are none have a null.
+
+    Toxic and other texts count half each, however few are toxic.
+    """
+    share = F.when(F.col("toxic"), 0.5 / max(sizes.get(True, 0), 1)).otherwise(0.5 / max(sizes.get(False, 0), 1))
+    found = (sample.select(share.alias("share"), F.explode(F.array_distinct(
+                 F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
+             .where(F.length("word") <= KNOWN_LETTERS).groupBy("word").agg(F.sum("share").alias("share"))
+             .orderBy(F.desc("share"), "word").limit(KNOWN_WORDS).collect())
+    total, known = sum(row["share"] for row in found), {}
+    for word, share in found:
+        known.update((word[:size], None) for size in range(1, len(word)) if word[:size] not in known)
+        known[word] = math.log(share / total)
+    return known
+
+
+def restore(spelling: str, model: np.ndarray, known: dict[str, float | None]) -> list[str]:
+    """Most likely words behind a disguised spelling (in lower case)."""
     symbols = letter_symbols()
-    runs: list[list] = []
-    for letter in spelling:
-        options = DISGUISES.get(letter, letter if letter.isalpha() else "")
-        if options and runs and runs[-1][0] == options:
-            runs[-1][1] += 1
-        elif options:
-            runs.append([options, 1])
-    # Best path by its last two symbols.  Longer paths are not to lose by their length alone.
+    # Longer paths are not to lose by their length alone.
     per_letter = 2.5
-    paths = {(0, 0): (0.0, "")}
-    for options, repeats in runs:
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (before, last), (score, word) in paths.items():
+    # Best path by its state: the beginning of a known word, or the last two symbols of another (none between words).
+    between = (0, 0)
+    paths: dict[str | tuple[int, int], tuple[float, tuple | None]] = {between: (0.0, None)}
+
+    def ended(state: str | tuple[int, int], score: float) -> float | None:
+        """Score if the word ends here; null if it cannot."""
+        if isinstance(state, str):
+            return None if known[state] is None else score + known[state]
+        return score if state == between else score + float(model[state[0], state[1], 0])
+
+    before, apart = "", False
+    for sign in spelling:
+        options = DISGUISES.get(sign, sign if sign.isalpha() else "")
+        if not options:
+            apart = apart or sign in SEPARATORS
+            continue
+        following: dict[str | tuple[int, int], tuple[float, tuple | None]] = {}
+
+        def reach(state: str | tuple[int, int], score: float, path: tuple | None) -> None:
+            if state not in following or following[state][0] < score:
+                following[state] = (score, path)
+
+        def begin(score: float, path: tuple | None, letter: str) -> None:
+            symbol = int(symbols[ord(letter)])
+            reach((0, symbol), score + NEW_WORD + float(model[0, 0, symbol]) + per_letter, (path, letter))
+            if letter in known:
+                reach(letter, score + per_letter, (path, letter))
+
+        for state, (score, path) in paths.items():
+            if state == between:
+                for letter in options:
+                    begin(score, path, letter)
+                continue
+            repeated = options == before
+            if repeated:  # it may stand for the letter before it
+                reach(state, score, path)
+            end = ended(state, score) if apart else None
             for letter in options:
-                symbol, a, b, total, longer = int(symbols[ord(letter)]), before, last, score, word
-                for _ in range(min(repeats, 2)):
-                    total += float(model[a, b, symbol]) + per_letter
-                    a, b, longer = b, symbol, longer + letter
-                    if (a, b) not in following or following[a, b][0] < total:
-                        following[a, b] = (total, longer)
-        paths = following
-    return max((score + float(model[a, b, 0]), word) for (a, b), (score, word) in paths.items())[1]
+                if isinstance(state, str):
+                    if state + letter in known:
+                        reach(state + letter, score + per_letter, (path, letter))
+                else:
+                    symbol = int(symbols[ord(letter)])
+                    if not (repeated and state == (symbol, symbol)):  # no letter stands three times
+                        reach((state[1], symbol), score + float(model[*state, symbol]) + per_letter, (path, letter))
+                if end is not None:
+                    begin(end, (path, " "), letter)
+        paths, before, apart = following, options, False
+    _, path = max(((end, path) for state, (score, path) in paths.items() if (end := ended(state, score)) is not None),
+                  key=lambda found: found[0])
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters)).split()
 
 
 class Reader:
     """Words of a text with disguised ones restored."""
 
-    def __init__(self, model: np.ndarray):
-        self.model, self.restored = model, {}
+    def __init__(self, model: np.ndarray, known: dict[str, float | None]):
+        self.model, self.known, self.restored = model, known, {}
         self.words, self.spaced = re.compile(WORD).findall, re.compile(SPACED).findall
         self.replaced, self.has_replaced = re.compile(REPLACED).findall, re.compile(REPLACED_SIGN).search
         self.repeated = re.compile(REPEATED).search
 
-    def restore(self, spelling: str) -> str:
-        if len(spelling) > 64:  # no word; longer runs are codes or noise
-            return spelling
+    def restore(self, spelling: str) -> list[str]:
+        if len(spelling) > MEMO_LETTERS:  # hardly met again
+            return restore(spelling, self.model, self.known)
         if spelling not in self.restored:
             if len(self.restored) >= MEMO_WORDS:
                 self.restored.clear()
-            self.restored[spelling] = restore(spelling, self.model)
+            self.restored[spelling] = restore(spelling, self.model, self.known)
         return self.restored[spelling]
 
     def read(self, text: str) -> set[str]:
         low = text.lower()
         disguised = self.spaced(low) + (self.replaced(low) if self.has_replaced(low) else [])
-        return set(self.words(low)).union(map(self.restore, disguised))
+        return set(self.words(low)).union(*map(self.restore, disguised))
 
     def features(self, word: str) -> list[str]:
         """The word and its beginnings; also of what it restores to, if a letter is repeated."""
         found = [word, *(f"{word[:size]}*" for size in PREFIXES if len(word) > size)]
-        if self.repeated(word) and (plain := self.restore(word)) != word:
-            found += self.features(plain) if not self.repeated(plain) else []
+        if self.repeated(word):
+            found += [feature for plain in self.restore(word) if not self.repeated(plain) for feature in self.features(plain)]
         return found
 
 
@@ -151,7 +212,7 @@ class Evidence(dict):
 
 
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic") -> dict:
-    """Letter model of all ``docs``, and word evidence from ``labelled``, a bounded table of texts and 0/1 labels.
+    """Letter model of all ``docs``, and frequent words and word evidence from ``labelled``, a bounded table of texts and 0/1 labels.
 
     Repeated texts count once.  Without toxic texts every score is low.
     """
@@ -160,10 +221,11 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label
               .select(F.col(text).alias("text"), (F.col(label) == 1).alias("toxic"))
               .dropDuplicates(["text"]).persist())
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    known = known_words(sample, sizes)
 
     def counts(texts: DataFrame, among: set[str] | None) -> DataFrame:
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reader, found = Reader(model), Counter()
+            reader, found = Reader(model, known), Counter()
 
             def report() -> pa.RecordBatch:
                 return pa.RecordBatch.from_pydict({"feature": pa.array(found.keys(), pa.string()),
@@ -185,7 +247,8 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label
     other = dict(map(tuple, counts(sample.where("not toxic"), set(toxic)).collect())) if toxic else {}
     base = math.log((sizes.get(False, 0) + 1) / (sizes.get(True, 0) + 1))
     weights = {feature: math.log((n + 0.5) / (other.get(feature, 0) + 0.5)) + base for feature, n in toxic.items()}
-    fitted = {"letters": model, "weights": {feature: weight for feature, weight in weights.items() if weight >= MIN_EVIDENCE}}
+    fitted = {"letters": model, "known": known,
+              "weights": {feature: weight for feature, weight in weights.items() if weight >= MIN_EVIDENCE}}
     scored = sample.select(_evidence(fitted, F.col("text")).alias("evidence"), "toxic").toPandas()
     sample.unpersist()
     slope, offset = logistic_fit(scored["evidence"].to_numpy(float), scored["toxic"].to_numpy(bool))
@@ -193,11 +256,11 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label
 
 
 def _evidence(model: dict, text: Column) -> Column:
-    letters, weights = model["letters"], model["weights"]
+    letters, words, weights = model["letters"], model["known"], model["weights"]
 
     @F.arrow_udf("double")
     def evidence(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Evidence(Reader(letters), weights)
+        known = Evidence(Reader(letters, words), weights)
         for column in columns:
             yield pa.array([known.of(value.as_py() or "") for value in column], pa.float64())
 
