@@ -3,8 +3,9 @@
 Writers hide words behind digits and symbols (``l0ser``), spaces or dots between
 letters (``l o s e r``) and repeated letters (``looooser``).  Such a spelling is
 a noisy version of one or more words: it is laid out as a lattice of letters it
-may stand for and, where letters are set apart, of gaps between words.  The most
-likely path restores the words (Viterbi decoding).  A path spells each word
+may stand for and, where letters are set apart, of gaps between words.  A digit or
+symbol may also be just that (``the!!``), which reads as a gap.  The most likely
+path restores the words (Viterbi decoding).  A path spells each word
 either as a frequent word of the labelled texts or by a letter trigram model of
 the whole corpus.
 
@@ -33,11 +34,12 @@ from lendwise.llm.quality import logistic_fit
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 WORD = r"[^\W\d_]+"
-# A run of letters and disguises in which a letter follows a disguise, and the sign that a text has one.
-REPLACED = r"[^\W\d_]*[013457-9@$!|+](?=[013457-9@$!|+]*[^\W\d_])(?:[013457-9@$!|+]|[^\W\d_])+"
-REPLACED_SIGN = r"[013457-9@$!|+][^\W\d_]"
-# Four or more single letters set apart.
-SPACED = r"(?<![^\W_])[^\W\d_](?:[ ._*-][^\W\d_]){3,}(?![^\W_])"
+# A whole run of letters and disguises that has both.
+REPLACED = (r"(?<![^\W\d_])(?<![013457-9@$!|+])(?:[^\W\d_]++[013457-9@$!|+]|[013457-9@$!|+]++[^\W\d_])"
+            r"(?:[013457-9@$!|+]|[^\W\d_])*+")
+# Two or more single letters or disguises set apart.
+SPACED = (r"(?<![^\W_])(?:[^\W\d_]|[013457-9@$!|+])"
+          r"(?:[ ._*-](?:[^\W\d_]|[013457-9@$!|+])(?![^\W_]))++")
 SEPARATORS = " ._*-"
 REPEATED = r"(.)\1\1"
 # Frequent words that restored spellings are compared with, and their longest length; others are read by their letters.
@@ -133,13 +135,17 @@ def restore(spelling: str, model: np.ndarray, known: dict[str, float | None]) ->
 
         for state, (score, path) in paths.items():
             if state == between:
+                if sign in DISGUISES:
+                    reach(between, score, path)
                 for letter in options:
                     begin(score, path, letter)
                 continue
             repeated = options == before
             if repeated:  # it may stand for the letter before it
                 reach(state, score, path)
-            end = ended(state, score) if apart else None
+            end = ended(state, score) if apart or sign in DISGUISES else None
+            if end is not None and sign in DISGUISES:
+                reach(between, end, (path, " "))
             for letter in options:
                 if isinstance(state, str):
                     if state + letter in known:
@@ -148,7 +154,7 @@ def restore(spelling: str, model: np.ndarray, known: dict[str, float | None]) ->
                     symbol = int(symbols[ord(letter)])
                     if not (repeated and state == (symbol, symbol)):  # no letter stands three times
                         reach((state[1], symbol), score + float(model[*state, symbol]) + per_letter, (path, letter))
-                if end is not None:
+                if apart and end is not None:
                     begin(end, (path, " "), letter)
         paths, before, apart = following, options, False
     _, path = max(((end, path) for state, (score, path) in paths.items() if (end := ended(state, score)) is not None),
@@ -166,8 +172,7 @@ class Reader:
     def __init__(self, model: np.ndarray, known: dict[str, float | None]):
         self.model, self.known, self.restored = model, known, {}
         self.words, self.spaced = re.compile(WORD).findall, re.compile(SPACED).findall
-        self.replaced, self.has_replaced = re.compile(REPLACED).findall, re.compile(REPLACED_SIGN).search
-        self.repeated = re.compile(REPEATED).search
+        self.replaced, self.repeated = re.compile(REPLACED).findall, re.compile(REPEATED).search
 
     def restore(self, spelling: str) -> list[str]:
         if len(spelling) > MEMO_LETTERS:  # hardly met again
@@ -180,8 +185,8 @@ class Reader:
 
     def read(self, text: str) -> set[str]:
         low = text.lower()
-        disguised = self.spaced(low) + (self.replaced(low) if self.has_replaced(low) else [])
-        return set(self.words(low)).union(*map(self.restore, disguised))
+        spaced = [run for run in self.spaced(low) if self.words(run)]  # not of digits and symbols alone
+        return set(self.words(low)).union(*map(self.restore, spaced + self.replaced(low)))
 
     def features(self, word: str) -> list[str]:
         """The word and its beginnings; also of what it restores to, if a letter is repeated."""
