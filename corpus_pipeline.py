@@ -21,18 +21,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < TOXIC_FROM)
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key`` that sorts by id, rows without one last.
+
+    Ids may be null or repeated.  The table is written, so every reader sees the same keys.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return Scratch(spark, "rows").write(docs.withColumn("row_key", key))[0]
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = (groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct())
-    kept = docs.join(first, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = with_row_key(spark, docs)
+    first = simhash.near_duplicates(rows, "row_key").where("row_key.row = component_id.row").select("row_key")
+    return rows.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_copied_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of an earlier one; a document that was nothing else goes."""
     changed = F.col("cut.n_removed") > 0
-    kept = substring_dedup.without_copied_passages(docs).where(~changed | (F.col("cut.kept") != ""))
+    kept = (substring_dedup.without_copied_passages(with_row_key(spark, docs), "row_key")
+            .where(~changed | (F.col("cut.kept") != "")))
     return (kept.withColumn("text", F.when(changed, F.col("cut.kept")).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(docs.columns))
@@ -41,8 +50,9 @@ def cut_copied_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    leaks = decontamination.contamination(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    rows = with_row_key(spark, docs)
+    leaks = decontamination.contamination(rows, benchmark, "row_key").where("n_hit > 0").select("row_key")
+    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
