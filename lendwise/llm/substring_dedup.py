@@ -1,20 +1,20 @@
 """Remove long passages that an earlier document has already.
 
-Documents are factored against the texts before them, as in relative
-Lempel-Ziv parsing, with passages of ``WINDOW`` words as the shortest factor:
+Passages of ``WINDOW`` words or more are found by winnowing: documents are cut
+into blocks by their own words alone, and blocks or windows are compared by hash:
 
 1. Every window of words chooses an anchor, the smallest hash of a run of
    ``GRAM`` words in it.  Neighbouring windows with one anchor form a block.
    Equal windows choose equal anchors, so a passage shared by two documents
    lies in blocks with common anchors.
 2. The blocks of all documents are indexed by anchor.  Where every block with
-   an anchor has the same words, it is one long factor: copied from the first
+   an anchor has the same words, it is copied as a whole from the first
    document that has it.
-3. Where blocks with an anchor differ, a factor begins or ends inside them.
+3. Where blocks with an anchor differ, a copied passage begins or ends inside them.
    There single windows are compared, which finds the exact boundary.
 
 Windows are compared by 64-bit hashes.  Only one row per block and the windows
-at factor boundaries are shuffled, and groups are reduced to their first
+at the boundaries of passages are shuffled, and groups are reduced to their first
 document before the shuffle.  The first documents are written before they are
 joined back, so that Spark can split a passage that very many documents share.
 """
