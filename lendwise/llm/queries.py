@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import (decontamination, language, packing, quality, simhash, substring_dedup, token_counts,
-                          top_k, toxicity, url_rules)
+from lendwise.llm import (decontamination, language, packing, personal_data, phrases, quality, simhash, substring_dedup,
+                          token_counts, top_k, toxicity, url_rules, whitening)
 from lendwise.sources.tables import read_table
 
 
@@ -129,3 +129,36 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"),
                         toxicity.toxicity_score(model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector on the eight leading principal components, scaled to unit variance.
+
+    Entries are scaled to integers first, which makes ``deviation`` exact; it is
+    null where it doesn't fit a long.
+    """
+    vectors = read_table(spark, folder, "embeddings").where(top_k.is_finite(F.col("embedding")))
+    numbers = F.transform(top_k.integer_vector(F.col("embedding"), 1024), lambda x: x + 100_000)
+    return (whitening.whiten(vectors.select("vec_id", numbers.alias("vector")))
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the plain findings, and the places of all."""
+    docs, kinds = documents(spark, folder), F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["kind"]), x["start"], x["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(plain, lambda x: x["kind"] == kind)).cast("long")
+
+    plain = F.filter("spans", lambda x: x["plain"])
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
+    return (personal_data.personal_data(docs, personal_data.fit_personal_data(docs))
+            .select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together more often than alone."""
+    return phrases.collocations(documents(spark, folder))

@@ -65,6 +65,11 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return np.concatenate(rows), np.concatenate(found), np.concatenate(scores).astype(np.int64)
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether a vector is there and every component is a finite number."""
+    return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def integer_vector(vector: Column, scale: int) -> Column:
     """floor(scale * x) of every component."""
     return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
@@ -79,8 +84,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id"
     component, and rows without a key take no part.  Of repeated query keys one
     vector is searched for; repeated rows are found repeatedly.
     """
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & finite)
+    usable = vectors.where(F.col(key).isNotNull() & is_finite(F.col(vector)))
     rows = usable.select(F.col(key).cast("long").alias("id"), integer_vector(F.col(vector), scale).alias("vector"),
                          is_query.alias("is_query"))
     queries = rows.where("is_query").groupBy("id").agg(F.min("vector").alias("vector"))
