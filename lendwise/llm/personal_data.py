@@ -207,7 +207,9 @@ class Model(NamedTuple):
 def fit_personal_data(docs: DataFrame, text: str = "text", max_texts: int = FIT_TEXTS) -> Model:
     """Fit the trees on at most ``max_texts`` texts with plain findings, chosen by a hash of the text."""
     # The rules decide; this only spares them texts that can't have a finding.
-    likely = docs.where(F.col(text).rlike(r"@[A-Za-z0-9-]+\.|[0-9][0-9 .-]{5,}[0-9]|\+[0-9]")).select(F.col(text).alias("text"))
+    likely = (docs.where(F.col(text).rlike(r"@[A-Za-z0-9-]+\.|[0-9][0-9 .-]{5,}[0-9]|\+[0-9]"))
+              .select(F.col(text).alias("text"), F.xxhash64(text).alias("order")))
+    last = likely.select("order").distinct().orderBy("order").limit(max_texts).agg(F.max("order")).first()[0]
 
     def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +222,8 @@ def fit_personal_data(docs: DataFrame, text: str = "text", max_texts: int = FIT_
                     yield pa.RecordBatch.from_pydict({"features": list(found), "kind": list(kinds), "label": [float(x) for x in labels],
                                                       "held_out": [number % 4 == 0] * len(rows)})
 
-    sample = likely.dropDuplicates(["text"]).orderBy(F.xxhash64("text"), "text").limit(max_texts)
+    sample = (likely.where(F.col("order") <= F.lit(last)).select("text").distinct()
+              .repartition(docs.sparkSession.sparkContext.defaultParallelism))
     rows, _ = Scratch(docs.sparkSession, "personal-data").write(sample.mapInArrow(
         learnt, "features array<double>, kind long, label double, held_out boolean")
         .withColumn("features", array_to_vector("features")))
