@@ -25,7 +25,6 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ TOP = 2000
 # A shorter phrase goes if a longer one around it has this share of its occurrences, in percent.
 CONTAINED_PERCENT = 50
 UNKNOWN = "und"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 # Bits of the bitmap of frequent phrases: 16 MB for every task.
 FILTER_BITS = 1 << 27
 _BUCKET_BITS = 1 << 15  # bits of one row of bitmap_construct_agg
@@ -47,21 +46,21 @@ BREAK = b"\xff"  # stands in no UTF-8 text
 _PUNCTUATION = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(ascii_uppercase.encode() + b"\t" + _PUNCTUATION,
                          ascii_lowercase.encode() + b" " + BREAK * len(_PUNCTUATION))
-_RELATION = "lang string, places binary, phrases array<string>, counts array<long>"
+# A row holds a block; its phrases are joined by line breaks, which none contains.
+_RELATION = "lang string, places binary, phrases binary"
 
 
-def _strings(values: list[bytes]) -> pa.Array:
-    return pa.array(values, pa.binary()).view(pa.string())
-
-
-def _block(lang: str | None, places: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+def _block(lang: str, places: np.ndarray, phrases: list[bytes]) -> pa.RecordBatch:
     """One row of a relation; ``places`` holds numbers of ``phrases``, from 1."""
-    def one_list(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    return pa.RecordBatch.from_pydict({"lang": [lang], "places": [places.astype(np.int32).tobytes()],
+                                       "phrases": [b"\n".join(phrases)]})
 
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang], pa.string()), pa.array([places.astype(np.int32).tobytes()], pa.binary()),
-         one_list(phrases), one_list(pa.array(counts, pa.int64()))], names=["lang", "places", "phrases", "counts"])
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    """Language, places and phrases of every block."""
+    for batch in batches:
+        for lang, places, phrases in zip(*(batch[name] for name in ("lang", "places", "phrases"))):
+            yield lang.as_py(), np.frombuffer(places.as_buffer(), np.int32), phrases.as_py().split(b"\n")
 
 
 def word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +77,15 @@ def word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 numbers[BREAK]  # is 0
                 places = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
                 if len(numbers) > 1:
-                    yield _block(lang, places, _strings(list(numbers)[1:]), np.bincount(places)[1:])
+                    yield _block(lang, places, list(numbers)[1:])
+
+
+def occurrences_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each phrase stands in each block, as lang, phrase and n."""
+    for lang, places, phrases in _rows(batches):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).view(pa.string()),
+             pa.array(np.bincount(places, minlength=len(phrases) + 1)[1:], pa.int64())], names=["lang", "phrase", "n"])
 
 
 def frequent_bits(frequent: DataFrame) -> np.ndarray:
@@ -99,25 +106,22 @@ def longer_occurrences(relation: DataFrame, bits: np.ndarray) -> DataFrame:
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = bits.value
-        for batch in batches:
-            for lang, places, phrases in zip(*(batch[name] for name in ("lang", "places", "phrases"))):
-                phrases, seed = phrases.values, xxhash.xxh64_intdigest(lang.as_py().encode(), 42)
-                hashes = np.fromiter((xxhash.xxh64_intdigest(phrase, seed) for phrase in phrases.to_pylist()),
-                                     np.uint64, len(phrases)) & np.uint64(FILTER_BITS - 1)
-                frequent = np.append(False, known[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8) & 1)
-                here = np.frombuffer(places.as_buffer(), np.int32)
-                here = np.where(frequent[here].astype(bool), here, 0)
-                meets = np.flatnonzero((here[:-1] > 0) & (here[1:] > 0))  # the next place continues the piece
-                pairs, number, counts = np.unique(here[meets].astype(np.int64) * len(frequent) + here[meets + 1],
-                                                  return_inverse=True, return_counts=True)
-                if len(pairs):
-                    longer = np.zeros(len(here), np.int32)
-                    longer[meets] = number + 1
-                    last = pc.replace_substring_regex(phrases.take(pa.array(pairs % len(frequent) - 1)), "^.* ", "")
-                    yield _block(lang.as_py(), longer, pc.binary_join_element_wise(
-                        phrases.take(pa.array(pairs // len(frequent) - 1)), last, " "), counts)
-
-    return relation.select("lang", "places", "phrases").mapInArrow(joined, _RELATION)
+        for lang, places, phrases in _rows(batches):
+            seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+            hashes = np.fromiter((xxhash.xxh64_intdigest(phrase, seed) for phrase in phrases),
+                                 np.uint64, len(phrases)) & np.uint64(FILTER_BITS - 1)
+            frequent = np.append(False, known[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8) & 1 > 0)
+            here = np.where(frequent[places], places, 0)
+            meets = np.flatnonzero((here[:-1] > 0) & (here[1:] > 0))  # the next place continues the piece
+            pairs, number = np.unique(here[meets].astype(np.int64) * len(frequent) + here[meets + 1], return_inverse=True)
+            if len(pairs):
+                longer = np.zeros(len(here), np.int32)
+                longer[meets] = number + 1
+                last = {i: phrases[i - 1].rpartition(b" ")[2] for i in np.flatnonzero(frequent).tolist()}
+                yield _block(lang, longer, [phrases[left - 1] + b" " + last[right] for left, right in zip(
+                    (pairs // len(frequent)).tolist(), (pairs % len(frequent)).tolist())])
+
+    return relation.mapInArrow(joined, _RELATION)
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, text: str = "text",
@@ -132,18 +136,20 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
     relation = docs.select(F.coalesce(lang, F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).mapInArrow(
         word_occurrences, _RELATION)
     for size in range(1, max_words + 1):
-        relation, path = scratch.write(relation)
-        if size == 1:
-            totals, _ = scratch.write(relation.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-                                                      .alias("n")).groupBy("lang").agg(F.sum("n").alias("n")))
-        else:
+        relation, path = scratch.write(relation, large_rows=True)
+        if size > 1:
             scratch.drop(previous)
-        counted = relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("counts").alias("n"))))
-        frequent, _ = scratch.write(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+        counted = relation.mapInArrow(occurrences_in_blocks, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(
+            F.sum("n").alias("n"))
+        if size == 1:
+            counted, words_path = scratch.write(counted)
+            totals, _ = scratch.write(counted.groupBy("lang").agg(F.sum("n").alias("n")))
+        frequent, _ = scratch.write(counted.where(F.col("n") >= min_count))
         levels.append(frequent)
         if size < max_words:
             relation, previous = longer_occurrences(relation, frequent_bits(frequent)), path
     scratch.drop(path)
+    scratch.drop(words_path)
     return levels, totals
 
 

@@ -24,11 +24,18 @@ class Scratch:
         self.folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
         self.tables = 0
 
-    def write(self, df: DataFrame) -> tuple[DataFrame, str]:
-        """Write ``df`` as a new Parquet table; returns it reread, and its path."""
+    def write(self, df: DataFrame, large_rows: bool = False) -> tuple[DataFrame, str]:
+        """Write ``df`` as a new Parquet table; returns it reread, and its path.
+
+        Spark reads up to 4096 rows of a row group at once.  ``large_rows`` keeps the
+        groups small, for tables whose rows hold whole blocks of data.
+        """
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
-        df.write.parquet(path)
+        writer = df.write
+        if large_rows:
+            writer = writer.options(**{"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1})
+        writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), path
 
     def drop(self, path: str) -> None:

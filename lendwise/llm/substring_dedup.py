@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise.llm.arrow_text import TextBlock, blocks
+from lendwise.llm.names import unused_name
 from lendwise.llm.scratch import Scratch
 
 WINDOW = 50
@@ -198,12 +199,22 @@ def cut(text: Column, spans: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()),
                                            pa.array(removed, pa.int64())], names=["kept", "n_words", "n_removed"])
 
-    return kept_words(text, spans)
+    return kept_words.asNondeterministic()(text, spans)  # so marked, it runs once, however often the result is read
+
+
+def with_copied_windows(docs: DataFrame, name: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with the windows of each text that an earlier one has in a new column ``name``, null if there are none."""
+    marks = {column: unused_name(docs, f"_copied_{column}") for column in ("key", "version")}
+    spans = duplicate_spans(docs, key, text).withColumnsRenamed(marks | {"spans": name})
+    joined = docs.join(spans, (docs[key] == spans[marks["key"]]) & (F.xxhash64(docs[text]) == spans[marks["version"]]), "left")
+    return joined.drop(*marks.values())
 
 
 def without_copied_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``cut``: the words kept, and how many there were and are removed."""
-    spans = duplicate_spans(docs, key, text).withColumnsRenamed(
-        {"key": "_span_key", "version": "_span_version", "spans": "_spans"})
-    joined = docs.join(spans, (docs[key] == spans["_span_key"]) & (F.xxhash64(docs[text]) == spans["_span_version"]), "left")
-    return joined.withColumn("cut", cut(docs[text], F.col("_spans"))).drop("_span_key", "_span_version", "_spans")
+    """``docs`` with a struct column ``cut``: the words kept, and how many there were and are removed.
+
+    A column of that name in ``docs`` is replaced.
+    """
+    docs = docs.drop("cut")
+    found = with_copied_windows(docs, spans := unused_name(docs, "_copied"), key, text)
+    return found.withColumn("cut", cut(F.col(text), F.col(spans))).drop(spans)

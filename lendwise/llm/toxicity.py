@@ -51,8 +51,10 @@ PREFIXES = (4, 5, 6, 7)
 FIT_ROWS = 16_000
 MIN_TOXIC_TEXTS = 3
 MIN_EVIDENCE = 1.5
-MEMO_WORDS = 150_000
+MEMO_WORDS = 50_000
 MEMO_LETTERS = 64
+# Log-odds of every text where no toxic text is labelled.
+NOTHING_LEARNT = -10.0
 # Features that a task counts before it passes the counts on.
 COUNTED_FEATURES = 100_000
 
@@ -219,7 +221,7 @@ class Evidence(dict):
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic") -> dict:
     """Letter model of all ``docs``, and frequent words and word evidence from ``labelled``, a bounded table of texts and 0/1 labels.
 
-    Repeated texts count once.  Without toxic texts every score is low.
+    Repeated texts count once.  Without toxic texts, or without any labelled text, every score is near 0.
     """
     model = letter_model(docs, text)
     sample = (labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
@@ -254,6 +256,9 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label
     weights = {feature: math.log((n + 0.5) / (other.get(feature, 0) + 0.5)) + base for feature, n in toxic.items()}
     fitted = {"letters": model, "known": known,
               "weights": {feature: weight for feature, weight in weights.items() if weight >= MIN_EVIDENCE}}
+    if not sizes.get(True):
+        sample.unpersist()
+        return fitted | {"slope": 0.0, "offset": NOTHING_LEARNT}
     scored = sample.select(_evidence(fitted, F.col("text")).alias("evidence"), "toxic").toPandas()
     sample.unpersist()
     slope, offset = logistic_fit(scored["evidence"].to_numpy(float), scored["toxic"].to_numpy(bool))

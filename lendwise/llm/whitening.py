@@ -125,7 +125,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, key: str = "vec_id"
 
     tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, n // ROWS_PER_TASK)
     blocks, _ = scratch.write(usable.select("vector").coalesce(tasks).mapInArrow(
-        packed, "kind string, data binary, sums array<long>, squares double, rows long"))
+        packed, "kind string, data binary, sums array<long>, squares double, rows long"), large_rows=True)
     sums = np.zeros(width, object)  # exact at any size
     for place, value in (blocks.select(F.posexplode("sums").alias("place", "value")).groupBy("place")
                          .agg(F.sum(F.col("value").cast("decimal(38,0)"))).collect()):  # one row for each dimension
