@@ -12,11 +12,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from lendwise.plans import (dedup, exposure, extracts, features, models, neighbours, profiles, quality, reports,
-                            sketches, tickers)
+from lendwise.plans import (applicants, dedup, exposure, extracts, features, models, neighbours, profiles, quality, reports,
+                            sketches, tickers, validation)
 from lendwise.session import build_session
 
-_MODULES = (profiles, reports, exposure, extracts, tickers, dedup, quality, sketches, neighbours, models, features)
+_MODULES = (profiles, reports, exposure, applicants, extracts, tickers, dedup, quality, sketches, neighbours, models,
+            validation, features)
 
 
 def jobs() -> dict:

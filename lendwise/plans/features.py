@@ -101,8 +101,10 @@ def feature_information_value(spark: SparkSession, folder: str) -> DataFrame:
     # Every column covers all rows, so its groups add up to the table's totals.
     totals = groups.groupBy("column_name").agg(F.sum("d").alias("_d"), F.sum("g").alias("_g"))
     p, q = F.try_divide(F.col("d") + 0.5, F.col("_d")), F.try_divide(F.col("g") + 0.5, F.col("_g"))
-    return groups.join(totals, "column_name").groupBy("column_name").agg(
+    values = groups.join(totals, "column_name").groupBy("column_name").agg(
         F.count(F.lit(1)).alias("groups"), F.sum((p - q) * F.log(p / q)).alias("information_value"))
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))  # there without rows too
+    return names.join(values, "column_name", "left").fillna(0, ["groups"])
 
 
 def _values_sql(columns: list[str], texts: list[str], by: str) -> str:

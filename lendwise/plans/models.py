@@ -81,7 +81,7 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
         F.avg((F.col(LABEL) == F.col("prediction")).cast("double")).alias("accuracy"))
 
 
-def _class_one(scored: DataFrame) -> DataFrame:
+def class_one(scored: DataFrame) -> DataFrame:
     """Scored rows with ``score``, the model's probability of label 1 (0 if it never saw one)."""
     return scored.withColumn("score", F.coalesce(F.get(as_array("probability"), 1), F.lit(0.0)))
 
@@ -106,7 +106,7 @@ def threshold_table(scores: DataFrame, label: str = LABEL) -> DataFrame:
 def default_threshold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out applications flagged and defaults caught at every cut-off of the tree's score."""
     train, test = holdout_frames(spark, folder)
-    return threshold_table(_class_one(fit_tree(train, LABEL).transform(test)))
+    return threshold_table(class_one(fit_tree(train, LABEL).transform(test)))
 
 
 def tree_binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +169,7 @@ def fit_and_score_new(spark: SparkSession, folder: str):
     coded = assemble(written(book.encode(rows, FEATURES), "scoring"), FEATURES)
     model = fit_tree(coded.where("old"), LABEL)
     scored = model.transform(coded.where("NOT old"))
-    scores = _class_one(scored).select(KEY, F.col("score").alias("probability"))
+    scores = class_one(scored).select(KEY, F.col("score").alias("probability"))
     scores = scores.select(KEY, (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
     return book, model, scores
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.functions.columns import is_blank
 from lendwise.operators.sets import counts_per_source, union_distinct
 from lendwise.operators.sketches import DISTINCT_RSD
 from lendwise.sources.sinks import write_key_value
@@ -49,6 +50,39 @@ def ticker_list_overlap(spark: SparkSession, folder: str) -> DataFrame:
             .select("line", F.col("n_0").alias("n_a"), F.col("n_1").alias("n_b")))
 
 
+def one_letter_apart(left: DataFrame, right: DataFrame, text: str, within: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of rows whose texts differ by one inserted, deleted or replaced character.
+
+    ``left`` and ``right`` hold distinct texts, none in both, and are compared where
+    ``within`` is equal.  Texts meet by what is left without one character: with its
+    place for a replaced one, and against the whole other text for an inserted
+    one.  So each pair meets exactly once, and all that meet belong together.
+    """
+    letters = F.sequence(F.lit(1), F.length(text))
+
+    def without(place):
+        return F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.length(text)))
+
+    def keyed(df: DataFrame, name: str, whole: int, shorter: int) -> DataFrame:
+        replaced = F.transform(letters, lambda place: F.struct(place.alias("place"), without(place).alias("rest")))
+        inserted = F.transform(F.array_distinct(F.transform(letters, without)),
+                               lambda rest: F.struct(F.lit(shorter).alias("place"), rest.alias("rest")))
+        itself = F.array(F.struct(F.lit(whole).alias("place"), F.col(text).alias("rest")))
+        return df.where(F.length(text) > 0).select(
+            F.col(within).alias("within"), F.struct(*df.columns).alias(name), F.explode(F.concat(replaced, inserted, itself)).alias("key"))
+
+    return keyed(left, "a", 0, -1).join(keyed(right, "b", -1, 0), ["within", "key"]).select("a", "b")
+
+
+def misspelt_ticker_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of one file only that differ by one character from a line of the other file only, under the same code."""
+    counts = (counts_per_source(_lines(spark, folder).where(~is_blank("line")), "line", "file_name", [FILE_A, FILE_B])
+              .withColumn("code", F.regexp_extract("line", "^[^ \t]*", 0)))
+    pairs = one_letter_apart(counts.where("n_0 > 0 and n_1 = 0"), counts.where("n_1 > 0 and n_0 = 0"), "line", "code")
+    return pairs.select(F.col("a.line").alias("line_a"), F.col("b.line").alias("line_b"),
+                        F.col("a.n_0").alias("n_a"), F.col("b.n_1").alias("n_b"))
+
+
 def ticker_multi_code(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers listed under two or more distinct market codes.
 
@@ -94,3 +128,16 @@ TICKER_MULTI_CODE_SQL = (
 LINE_SCAN_CONCAT_SQL = (
     "SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY line_id) - 1)::BIGINT "
     "AS position, line FROM ticker_lines")
+MISSPELT_TICKER_LINES_SQL = r"""
+WITH l AS (SELECT line, regexp_extract(line, '^[^ \t]*') AS code, count(*) FILTER (file_name = 'A.txt')::BIGINT AS n_a,
+                  count(*) FILTER (file_name = 'B.txt')::BIGINT AS n_b
+           FROM ticker_lines WHERE regexp_replace(line, '[\s\pZ]', '', 'g') <> '' GROUP BY ALL)
+SELECT a.line AS line_a, b.line AS line_b, a.n_a, b.n_b FROM l a JOIN l b USING (code)
+WHERE a.n_b = 0 AND b.n_a = 0 AND abs(length(a.line) - length(b.line)) <= 1 AND (
+      (length(a.line) = length(b.line)
+       AND len(list_filter(range(1, length(a.line) + 1), lambda i: substring(a.line, i, 1) <> substring(b.line, i, 1))) = 1)
+   OR (length(a.line) = length(b.line) + 1
+       AND len(list_filter(range(1, length(a.line) + 1), lambda i: left(a.line, i - 1) || substring(a.line, i + 1) = b.line)) > 0)
+   OR (length(b.line) = length(a.line) + 1
+       AND len(list_filter(range(1, length(b.line) + 1), lambda i: left(b.line, i - 1) || substring(b.line, i + 1) = a.line)) > 0))
+"""

@@ -61,6 +61,11 @@ def test_information_value_by_value_and_by_tenth(spark, table):
     assert (got["OWN_CAR_AGE"] if "OWN_CAR_AGE" in got else got["CNT_CHILDREN"]).groups == 1
 
 
+def test_information_value_lists_every_column_of_an_empty_table(spark, table):
+    rows = features.feature_information_value(spark, table([])).collect()
+    assert len(rows) > 50 and {(row.groups, row.information_value) for row in rows} == {(0, None)}
+
+
 def test_threshold_table_runs_from_the_highest_score_down(spark):
     scores = spark.createDataFrame([(1, 0.9), (0, 0.9), (1, 0.5), (0, 0.1), (0, 0.1)], "TARGET int, score double")
     got = [tuple(r) for r in models.threshold_table(scores).orderBy("step").collect()]
