@@ -17,13 +17,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from lendwise.plans import application_table
 
 
-def _merge_into(root: str, tag: str) -> Callable[[DataFrame, int], None]:
+def _merge_into(root: str, tag: str, buckets: int) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        application_table.merge_batch(batch.sparkSession, root, batch, f"{tag}#{batch_id}")
+        application_table.merge_batch(batch.sparkSession, root, batch, f"{tag}#{batch_id}", buckets)
     return merge
 
 
-def upsert_writer(stream: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
-    """Merge every micro-batch of application rows into the table at ``root``."""
+def upsert_writer(stream: DataFrame, root: str, checkpoint: str,
+                  buckets: int = application_table.BUCKETS) -> DataStreamWriter:
+    """Merge every micro-batch of application rows into the table at ``root``, which keeps its number of ``buckets``."""
     tag = checkpoint.rstrip("/")
-    return stream.writeStream.foreachBatch(_merge_into(root, tag)).option("checkpointLocation", checkpoint)
+    return stream.writeStream.foreachBatch(_merge_into(root, tag, buckets)).option("checkpointLocation", checkpoint)
