@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus import documents, odd_texts
+
 from lendwise.llm import personal_data as pii
 from lendwise.llm import phrases, toxicity, whitening
-from tests.llm.corpus import documents, odd_texts
 
 
 def counted_phrases(texts: list[str | None], longest: int) -> Counter:
