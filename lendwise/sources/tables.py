@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 APPLICATIONS = "loan_applications"
 TICKER_LINES = "ticker_lines"
 EXTRACT_LINES = "extract_lines"
+LANDING_LINES = "landing_lines"
 KNN_TRAIN_LINES = "knn_train_lines"
 KNN_QUERY_LINES = "knn_query_lines"
 KNN_TRUTH_LINES = "knn_truth_lines"
