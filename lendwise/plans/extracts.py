@@ -10,7 +10,7 @@ from lendwise.functions.columns import canonical_int, clean_weekday
 from lendwise.operators.aggregates import frequency_ranking
 from lendwise.sources.sinks import write_key_value
 from lendwise.sources.tables import EXTRACT_LINES, read_table
-from lendwise.sources.text import scan_lines
+from lendwise.sources.text import scan_lines, scan_numbered_lines
 
 TARGET_FILE, WEEKDAY_FILE = "Target.txt", "Weekday.txt"
 
@@ -19,34 +19,45 @@ def _file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, EXTRACT_LINES).where(F.col("file_name") == F.lit(name))
 
 
-def target_line_canonicalization(spark: SparkSession, folder: str) -> DataFrame:
-    """Each label line with its validity and canonical integer text.
+def canonical_labels(lines: DataFrame) -> DataFrame:
+    """``line_id, line, valid, label`` of label lines.
 
     A line is valid when it is an optional sign and ASCII digits whose value
     fits a signed 32-bit integer; its label then drops the plus sign and
     leading zeros (``'-0'`` gives ``'0'``).
     """
-    lines = _file(spark, folder, TARGET_FILE)
     label = canonical_int("line")
     return lines.select("line_id", "line", label.isNotNull().alias("valid"), label.alias("label"))
 
 
-def target_label_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines per canonical label, invalid lines counted under a null label.
+def count_labels(labelled: DataFrame) -> DataFrame:
+    """Lines per label in text order, with the null label of invalid lines last."""
+    return labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("label").asc_nulls_last())
 
-    Ordered by label text with the null label last.
-    """
-    labelled = target_line_canonicalization(spark, folder)
-    return (labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("label").asc_nulls_last()))
+
+def _write_label_count(labelled: DataFrame, out: str, quarantine: str) -> None:
+    labelled.where(~F.col("valid")).select("line_id", "line").write.mode("errorifexists").parquet(quarantine)
+    write_key_value(count_labels(labelled.where("valid")), "label", "n", out)
+
+
+def target_line_canonicalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label line with its validity and canonical integer text."""
+    return canonical_labels(_file(spark, folder, TARGET_FILE))
+
+
+def target_label_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per canonical label, invalid lines counted under a null label."""
+    return count_labels(target_line_canonicalization(spark, folder))
 
 
 def write_target_label_count(spark: SparkSession, folder: str, out: str, quarantine: str) -> None:
     """Write ``label<TAB>count`` lines and set invalid lines aside with their ids."""
-    labelled = target_line_canonicalization(spark, folder)
-    labelled.where(~F.col("valid")).select("line_id", "line").write.mode("errorifexists").parquet(quarantine)
-    counts = target_label_count(spark, folder).where(F.col("label").isNotNull())
-    write_key_value(counts, "label", "n", out)
+    _write_label_count(target_line_canonicalization(spark, folder), out, quarantine)
+
+
+def count_label_file(spark: SparkSession, labels: str, out: str, quarantine: str) -> None:
+    """:func:`write_target_label_count` of a text file with one label per line."""
+    _write_label_count(canonical_labels(scan_numbered_lines(spark, labels)), out, quarantine)
 
 
 def weekday_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +70,11 @@ def write_weekday_count(spark: SparkSession, folder: str, out: str) -> None:
     write_key_value(weekday_count(spark, folder), "value", "n", out)
 
 
+def count_weekday_file(spark: SparkSession, weekdays: str, out: str) -> None:
+    """:func:`write_weekday_count` of a text file with one weekday per line."""
+    write_key_value(frequency_ranking(scan_lines(spark, weekdays), "line", "value"), "value", "n", out)
+
+
 def reconcile_extracts(labels: DataFrame, weekdays: DataFrame, apps: DataFrame) -> DataFrame:
     """Lines of the label and weekday extracts against the application table's rows, per value.
 

@@ -125,3 +125,35 @@ def test_command_line_runs_a_job_to_parquet(spark, sf0001, scratch_dir):
     assert "credit_histogram" in jobs() and "approx_knn_prediction" in jobs()
     assert main(["credit_histogram", sf0001, "--out", f"{scratch_dir}/cli"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/cli").count() == reports.credit_histogram(spark, sf0001).count()
+
+
+def test_jobs_from_text_files_to_text_files(spark, scratch_dir):
+    """From a shell, with made-up labels, weekdays and vectors."""
+    from lendwise.cli import main
+    texts = {
+        "labels": ["TARGET", "0", "1", "+0", "-7", "0"], "weekdays": ["MONDAY", "FRIDAY", "FRIDAY"],
+        "train": ["1,0,0,0,0,0,0,0,a 2,9,9,9,9,9,9,9,b", "3,0,0,0,0,0,0,1,a", "4,9,9,9,9,9,9,8,b 5,NA,9,9,9,9,9,8,b", "6,0,1,0,0,0,0,0,a 7,9,9,9,9,9,8,9,b"],
+        "queries": ["0,0,0,0,0,0,0", "9,9,9,9,9,9,9"], "truth": ["a", "", "a"]}
+    paths = {name: f"{scratch_dir}/{name}.txt" for name in texts}
+    for name, lines in texts.items():
+        with open(paths[name], "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    assert main(["count_label_file", paths["labels"], f"{scratch_dir}/l", f"{scratch_dir}/bad"]) == 0
+    assert _text(f"{scratch_dir}/l") == ["-7\t1", "0\t3", "1\t1"]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/bad").collect()] == [(0, "TARGET")]
+    assert main(["count_weekday_file", paths["weekdays"], f"{scratch_dir}/w"]) == 0
+    assert _text(f"{scratch_dir}/w") == ["FRIDAY\t2", "MONDAY\t1"]
+    assert main(["classify_vector_files", paths["train"], paths["queries"], paths["truth"], f"{scratch_dir}/p"]) == 0
+    said = [f"{neighbours.PREDICTED_CAPTION}:{p} {neighbours.ACTUAL_CAPTION}:a" for p in "ab"]
+    assert _text(f"{scratch_dir}/p") == [f"0\t{said[0]}", f"1\t{said[1]}"]
+    assert main(["merge_line_files", paths["weekdays"], paths["truth"], f"{scratch_dir}/m"]) == 0
+    assert _text(f"{scratch_dir}/m") == ["\t", "FRIDAY\t", "MONDAY\t", "a\t"]
+
+
+def test_wrong_number_of_paths_is_refused(capsys):
+    import pytest
+    from lendwise.cli import main
+    for given in (["write_weekday_count", "only-a-folder"], ["credit_histogram", "folder", "more"], ["merge_line_files", "out"]):
+        with pytest.raises(SystemExit):
+            main(given)
+        assert "takes:" in capsys.readouterr().err
