@@ -99,20 +99,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     sizes = sorted({row["size"] for row in lengths} - {0}) or [WINDOW]  # at most WINDOW numbers
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
 
-    counted, _ = Scratch(docs.sparkSession, "decontamination").write(_suspects(texts, items, sizes))
+    scratch = Scratch(docs.sparkSession, "decontamination")
+    counted, _ = scratch.write(_suspects(texts, items, sizes))
     suspects = counted.where("suspect").select("key", "version")
     if suspects.count() * 64 <= BROADCAST_BYTES:
         suspects = F.broadcast(suspects)
     same = texts["key"].eqNullSafe(suspects["key"]) & texts["version"].eqNullSafe(suspects["version"])
     suspected = texts.join(suspects, same, "left_semi").dropDuplicates(["key", "version"])
-    hits = reduce(DataFrame.union, [_hits(suspected, items, size) for size in sizes])
+    passages = reduce(DataFrame.union, [_passages(items, size) for size in sizes]).distinct()
+    hits, _ = scratch.write(reduce(DataFrame.union, [_hits(suspected, passages, size) for size in sizes]))
+    # A passage that many items hold meets their ids once for each text, however often it stands there.
+    sources = hits.select("key", "version", "passage").distinct().join(passages, "passage").select("key", "version", "item")
     covered = F.array_distinct(F.flatten(F.transform(
         "spans", lambda span: F.sequence(span["first"], span["first"] + span["size"] - 1))))
-    per_text = (hits.groupBy("key", "version")
-                .agg(F.collect_set(F.struct("first", "size")).alias("spans"), F.collect_set("items").alias("items"))
+    per_text = (hits.select("key", "version", F.struct("first", "size").alias("span"))
+                .unionByName(sources, allowMissingColumns=True).groupBy("key", "version")
+                .agg(F.collect_set("span").alias("spans"), F.collect_set("item").alias("items"))
                 .select(F.col("key").alias("hit_key"), F.col("version").alias("hit_version"),
-                        F.size(covered).cast("long").alias("n_hit"),
-                        F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")))
+                        F.size(covered).cast("long").alias("n_hit"), F.array_sort("items").alias("items")))
     return (counted.join(per_text, F.col("key").eqNullSafe(F.col("hit_key"))
                          & (F.col("version") == F.col("hit_version")), "left")
             .select(F.col("key").alias(key), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
@@ -138,16 +142,21 @@ def _suspects(texts: DataFrame, items: DataFrame, sizes: list[int]) -> DataFrame
                                            F.coalesce(F.bool_or(~first), F.lit(False)).alias("suspect")))
 
 
-def _hits(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    """(key, version, first, size, items) for every window of ``size`` words that ``items`` have too.
-
-    Below ``WINDOW`` words only whole items are windows.
-    """
+def _passage(size: int) -> Column:
+    """The words of a whole window of ``size`` words; null for those that the end of the text cuts short."""
     window = [F.col("window").getField(str(place)) for place in range(size)]
-    passage = F.concat_ws(" ", *window).alias("passage")
-    passages = spread_out(items, size).where(window[-1].isNotNull())
+    return F.when(window[-1].isNotNull(), F.concat_ws(" ", *window)).alias("passage")
+
+
+def _passages(items: DataFrame, size: int) -> DataFrame:
+    """(item, passage) for every window of ``size`` words.  Below ``WINDOW`` words only whole items are windows."""
+    spread = spread_out(items, size)
     if size < WINDOW:
-        passages = passages.where(F.col("window").getField(str(size)) == size)
-    index = passages.select("item", passage).groupBy("passage").agg(F.collect_set("item").alias("items"))
-    return (spread_out(texts, size).where(window[-1].isNotNull()).select("key", "version", F.col("place").alias("first"), passage)
-            .join(index, "passage").select("key", "version", "first", F.lit(size).alias("size"), "items"))
+        spread = spread.where(F.col("window").getField(str(size)) == size)
+    return spread.select("item", _passage(size)).where("passage is not null")
+
+
+def _hits(texts: DataFrame, passages: DataFrame, size: int) -> DataFrame:
+    """(key, version, first, size, passage) for every window of ``size`` words that is among ``passages``."""
+    found = spread_out(texts, size).select("key", "version", F.col("place").alias("first"), F.lit(size).alias("size"), _passage(size))
+    return found.where("passage is not null").join(passages.select("passage").distinct(), "passage", "left_semi")

@@ -145,3 +145,12 @@ def test_empty_tables(spark):
     assert substring_dedup.without_copied_passages(empty).count() == 0
     assert decontamination.contamination(empty, benchmark).count() == 0
     assert decontamination.contamination(documents(spark, ["a b"]), benchmark).first()["n_hit"] == 0
+
+
+def test_a_passage_that_many_items_share_names_them_all(spark):
+    shared, own = " ".join(f"w{i}" for i in range(10)), " ".join(f"v{i}" for i in range(10))
+    benchmark = spark.createDataFrame([(f"i{n:03}", f"{shared} {n}") for n in range(300)] * 2 + [("own", own)], "item_id string, text string")
+    docs = documents(spark, [f"{shared} and {shared}", f"{own} {shared}", own, "clean"], [None, 1, 2, 3])
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.contamination(docs, benchmark).collect()}
+    everyone = [f"i{n:03}" for n in range(300)]
+    assert got == {None: (20, everyone), 1: (20, [*everyone, "own"]), 2: (10, ["own"]), 3: (0, [])}
