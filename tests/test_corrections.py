@@ -35,3 +35,12 @@ def test_alerts_survive_restarts_and_repeats(spark, scratch_dir):
     got = {tuple(r) for r in found.selectExpr("SK_ID_CURR", *hours.values(), "corrections").collect()}
     assert got == {(1, 2, 0, 2), (1, 722, 0, 3), (3, 6, 0, 2), (2, 1502, 1500, 2)}
     assert found.count() == len(got)
+
+
+def test_silent_applications_are_forgotten_and_none_needs_a_python_call(spark):
+    first = corrections.judge_versions(applications_frame(spark, [version(1, 0), version(2, 0), version(2, 800)]))
+    # 1 has been silent for too long: its old record, delivered again with another amount, changes nothing.
+    found = corrections.judge_versions(applications_frame(spark, [version(1, 0, 9.0), version(2, 801, 6.0)]), first)
+    assert "Pandas" not in found._jdf.queryExecution().executedPlan().toString()
+    hours = "timestampdiff(HOUR, timestamp'2023-10-02 09:00:00', timestamp_micros(received))"
+    assert {tuple(r) for r in found.selectExpr("SK_ID_CURR", hours, "corrections").collect()} == {(2, 0, 0), (2, 800, 0), (2, 801, 1)}
