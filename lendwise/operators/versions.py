@@ -1,9 +1,10 @@
 """Versions of keyed records: exact copies, distinct versions, latest version.
 
-All three start from the distinct whole rows with their copy counts.  That
-first aggregate shuffles on a hash of every column, which spreads even a key
-holding a third of all rows evenly, and identical copies collapse in the
-map-side partial aggregate.  The per-key step then aggregates at most one
+All three start from the distinct whole rows with their copy counts.  Where
+only a few columns are wanted, a 128-bit digest stands for the rest of the row,
+so that wide rows are neither held in memory nor moved.  That first aggregate
+shuffles on every distinct row, which spreads even a key holding a third of all
+rows evenly, and identical copies collapse in the map-side partial aggregate.  The per-key step then aggregates at most one
 row per distinct version, again partially before its shuffle; no step
 gathers a key's rows into one task.
 """
@@ -19,6 +20,24 @@ def distinct_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
 
 
+DIGEST = ["digest_1", "digest_2"]
+
+
+def row_digest(df: DataFrame) -> list[Column]:
+    """A 128-bit digest of each whole row as two long columns: equal rows, nulls equal to nulls, have equal digests.
+
+    For columns of plain values, not arrays or structs.
+    """
+    # The hash passes over nulls, so their places are hashed too.
+    values = [*(F.col(c) for c in df.columns), F.array(*[F.col(c).isNull() for c in df.columns])]
+    return [F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in enumerate(DIGEST)]
+
+
+def counted_versions(df: DataFrame, columns: list[str], copies: str = "copies") -> DataFrame:
+    """``columns`` of each distinct whole row, its digest and its count; other columns don't move."""
+    return df.groupBy(*columns, *row_digest(df)).agg(F.count(F.lit(1)).alias(copies))
+
+
 def newest_first_key(received: str, *larger_first: str) -> Column:
     """An orderable struct: later ``received`` wins, then larger values, null lowest."""
     parts = [F.col(received)]
@@ -43,9 +62,9 @@ def latest_versions(df: DataFrame, key: str, order: Column, copies: str = "copie
     """The version of each ``key`` with the greatest ``order``, its columns,
     plus ``copies`` (rows with the key) and ``versions`` (distinct rows).
 
-    ``columns`` limits the survivor's columns that are carried through the
-    per-key shuffle (all by default); the distinct step still compares
-    whole rows.
+    ``columns`` limits the survivor's columns (all by default) and must hold
+    those of ``order``.  Only they are carried through the shuffles, beside a
+    digest of the whole row.
     """
     keep = [c for c in (columns or df.columns) if c != key]
     counted = distinct_rows(df, "_copies")

@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.operators.positions import ordered_positions
-from lendwise.operators.versions import (distinct_rows, latest_versions, newest_first_key, newest_rows,
-                                         repeated_keys)
+from lendwise.operators.versions import (counted_versions, distinct_rows, latest_versions, newest_first_key,
+                                         newest_rows, repeated_keys)
 from lendwise.session import written
 from lendwise.sources.tables import applications
 
 KEY = "SK_ID_CURR"
-SURVIVOR_COLUMNS = ["RECEIVED_AT", "AMT_INCOME_TOTAL", "AMT_CREDIT", "TARGET"]
+NEWEST_BY = ["RECEIVED_AT", "AMT_INCOME_TOTAL", "AMT_CREDIT"]
+SURVIVOR_COLUMNS = [*NEWEST_BY, "TARGET"]
 
 
 def newest_version_order():
     """Latest receipt wins, then the larger income, then the larger credit (null lowest)."""
-    return newest_first_key("RECEIVED_AT", "AMT_INCOME_TOTAL", "AMT_CREDIT")
+    return newest_first_key(*NEWEST_BY)
 
 
 def distinct_applications(df: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def distinct_applications(df: DataFrame) -> DataFrame:
 
 def application_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct whole row: its id, receipt time and number of copies."""
-    return distinct_applications(applications(spark, folder)).select(KEY, "RECEIVED_AT", "copies")
+    return counted_versions(applications(spark, folder), [KEY, "RECEIVED_AT"]).select(KEY, "RECEIVED_AT", "copies")
 
 
 def write_distinct_applications(spark: SparkSession, folder: str, out: str) -> None:
@@ -47,7 +48,7 @@ def latest_applications(df: DataFrame, columns: list[str] | None = None) -> Data
 def application_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """The latest delivered version of each application id.
 
-    Only the survivor's reported columns travel through the per-id shuffle.
+    Only the survivor's reported columns and a digest of each row are shuffled.
     """
     latest = latest_applications(applications(spark, folder), SURVIVOR_COLUMNS)
     return latest.select(KEY, *SURVIVOR_COLUMNS, "copies", "versions")
