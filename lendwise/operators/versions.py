@@ -90,7 +90,7 @@ def fold_counted_versions(counted: DataFrame, key: str, order: Column, copies_in
 
 def repeated_keys(df: DataFrame, key: str, received: str) -> DataFrame:
     """Keys with two or more rows: copies, distinct versions, first and last receipt."""
-    counted = distinct_rows(df, "_copies")
+    counted = counted_versions(df, [key, received], "_copies")
     return (counted.groupBy(key).agg(
         F.sum("_copies").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
