@@ -67,7 +67,7 @@ def latest_versions(df: DataFrame, key: str, order: Column, copies: str = "copie
     digest of the whole row.
     """
     keep = [c for c in (columns or df.columns) if c != key]
-    counted = distinct_rows(df, "_copies")
+    counted = counted_versions(df, [key, *keep], "_copies") if columns else distinct_rows(df, "_copies")
     folded = counted.groupBy(key).agg(
         F.sum("_copies").alias(copies),
         F.count(F.lit(1)).alias(versions),
