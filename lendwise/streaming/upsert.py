@@ -3,8 +3,7 @@
 Each micro-batch is merged into an application table by id (see
 :mod:`lendwise.plans.application_table`) under a batch id made of the
 checkpoint and the micro-batch number, so a micro-batch replayed after a
-failure replaces itself.  The table keeps every distinct version with its copy
-count, which makes the result independent of arrival order.
+failure replaces itself.  The table keeps every delivered version, which makes the result independent of arrival order.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lendwise.plans import application_table
 
 
-def _merge_into(root: str, tag: str, buckets: int) -> Callable[[DataFrame, int], None]:
+def _merge_into(root: str, tag: str, buckets: int = application_table.BUCKETS) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
         application_table.merge_batch(batch.sparkSession, root, batch, f"{tag}#{batch_id}", buckets)
     return merge
