@@ -5,6 +5,7 @@ All inputs are made up for the tests, the dirty text deliberately so.
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,3 +170,23 @@ def test_random_split_is_disjoint_and_complete(spark):
     train, test = random_part(df, 0.2, seed=45)
     a, b = {r.id for r in train.collect()}, {r.id for r in test.collect()}
     assert not a & b and len(a | b) == 2000 and 300 < len(b) < 500
+
+
+def test_copies_of_a_training_row_dont_add_candidates():
+    from lendwise.operators.neighbours import _nearest_in_group
+    train = pd.DataFrame({"train_id": range(5000, 0, -1), "label": "0", "x": [7.0] * 4998 + [1.0, 2.0]})
+    found = _nearest_in_group(5, ["x"])(train, pd.DataFrame({"row_id": [1, 2], "x": [0.0, 7.0]}))
+    assert {i: part.train_id.tolist() for i, part in found.groupby("row_id")} == {1: [2, 1, 3, 4, 5], 2: [3, 4, 5, 6, 7]}
+
+
+def test_cut_candidates_are_no_more_than_k_for_each_query():
+    import numpy as np
+    from lendwise.operators import neighbours
+    seen, keep = [], neighbours._keep_best
+    train = pd.DataFrame({"train_id": range(3000), "label": "0", "x": 7.0})
+    try:
+        neighbours._keep_best = lambda frame, k: seen.append(len(frame)) or keep(frame, k)
+        list(neighbours._score([train], np.arange(2), np.zeros((2, 1)), 5, ["x"]))
+    finally:
+        neighbours._keep_best = keep
+    assert seen == [10]
