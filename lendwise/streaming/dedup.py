@@ -6,37 +6,32 @@ passes a line on only the first time it arrives.  The file sink makes the
 output exactly once across restarts.
 
 Streaming deduplication has no map-side combine, so every copy of a very
-frequent line would reach the one task that owns it.  The first stage
-therefore deduplicates on ``(line, salt)``, where the salt spreads the
-copies of a line over ``spread`` tasks; the second, exact stage then sees
-at most ``spread`` rows per line over the whole life of the stream.  The
-price is up to ``spread`` state entries per frequent line in the first
-stage.
+frequent line would reach the one task that owns it.  Copies that stand in
+one batch of some thousand rows are therefore dropped where they are read,
+which needs no state of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-SPREAD = 8
+# Partitions of the seen lines, fixed when a stream first starts.  Choose them so that one holds a few million lines.
+STATE_PARTITIONS = 32
+
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0).unique()], names=batch.schema.names)
 
-def first_arrivals(stream: DataFrame, line: str = "line", spread: int = SPREAD,
-                   salt_by: str | None = "line_id") -> DataFrame:
-    """Each distinct ``line`` value once, compared as exact text.
 
-    ``salt_by`` names a column that varies between copies of a line (a
-    line number); without one the salt is random, which only affects how
-    the copies are spread, not the result.
-    """
-    if spread <= 1:
-        return stream.select(line).dropDuplicates([line])
-    salt_source = F.xxhash64(salt_by) if salt_by and salt_by in stream.columns else F.rand(17) * 1e9
-    salt = F.pmod(salt_source.cast("long"), F.lit(spread)).alias("_salt")
-    spread_out = stream.select(line, salt).dropDuplicates([line, "_salt"])
-    return spread_out.select(line).dropDuplicates([line])
+def first_arrivals(stream: DataFrame, line: str = "line") -> DataFrame:
+    """Each distinct ``line`` value once, compared as exact text."""
+    lines = stream.select(line)
+    return lines.mapInArrow(_without_copies, lines.schema).dropDuplicates([line])
 
 
 def distinct_lines_writer(lines: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:

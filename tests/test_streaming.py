@@ -57,6 +57,10 @@ def test_credit_bands_stream_like_the_batch_histogram(spark, scratch_dir):
     assert got == {(40_000, 50_000): 2, (50_000, 60_000): 1, (None, None): 1, (0, 10_000): 2}
 
 
+def _state_operators(query):
+    return [operator for progress in query.recentProgress for operator in progress["stateOperators"]]
+
+
 def test_watermark_drops_records_that_arrive_too_late(spark, scratch_dir):
     src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _land(spark, [base(1, APPLIED_AT=ts("2023-10-10 12:00:00"))], src)
@@ -110,6 +114,17 @@ def test_a_hot_line_is_spread_and_still_emitted_once(spark, scratch_dir):
     assert len(got) == len(set(got)) == 41
 
 
+def test_copies_of_a_line_are_dropped_before_the_only_state(spark, scratch_dir):
+    src = f"{scratch_dir}/src"
+    rows = [(i, "A.txt", None if i % 5 == 0 else "101 HOT") for i in range(2000)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line string").coalesce(1).write.parquet(src)
+    query = drain(dedup.distinct_lines_writer(dedup.first_arrivals(line_stream(spark, src)), f"{scratch_dir}/out", f"{scratch_dir}/ck"), 3)
+    operators = _state_operators(query)
+    assert [(o["numShufflePartitions"], o["numRowsTotal"]) for o in operators] == [(3, 2)]
+    assert operators[0]["customMetrics"]["numDroppedDuplicateRows"] == 0
+    assert {r.line for r in dedup.read_lines(spark, f"{scratch_dir}/out").collect()} == {None, "101 HOT"}
+
+
 def test_a_replayed_micro_batch_changes_nothing(spark, scratch_dir):
     """A batch re-run after a failure (same id, same rows) is written once."""
     from lendwise.streaming.counts import write_changes
