@@ -61,6 +61,14 @@ def _state_operators(query):
     return [operator for progress in query.recentProgress for operator in progress["stateOperators"]]
 
 
+def test_counts_keep_few_state_partitions_whatever_the_session_shuffles_to(spark, scratch_dir):
+    src, shuffled = f"{scratch_dir}/src", spark.conf.get("spark.sql.shuffle.partitions")
+    _land(spark, [base(1), base(2)], src)
+    query = counts.update_counts(counts.credit_band_counts(application_stream(spark, src)), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert {o["numShufflePartitions"] for o in _state_operators(query)} == {counts.STATE_PARTITIONS} != {int(shuffled)}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffled
+
+
 def test_watermark_drops_records_that_arrive_too_late(spark, scratch_dir):
     src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _land(spark, [base(1, APPLIED_AT=ts("2023-10-10 12:00:00"))], src)
