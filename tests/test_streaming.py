@@ -69,6 +69,16 @@ def test_counts_keep_few_state_partitions_whatever_the_session_shuffles_to(spark
     assert spark.conf.get("spark.sql.shuffle.partitions") == shuffled
 
 
+def test_daily_counts_keep_few_state_partitions_also_after_a_restart(spark, scratch_dir):
+    src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for day in ("2023-10-10", "2023-10-11"):
+        _land(spark, [base(1, APPLIED_AT=ts(f"{day} 12:00:00"))], src)
+        query = counts.update_counts(counts.daily_event_counts(application_stream(spark, src)), out, ck)
+        assert {o["numShufflePartitions"] for o in _state_operators(query)} == {counts.STATE_PARTITIONS}
+    got = {str(r.applied_date): r.n for r in counts.current_counts(spark, out, ["applied_date"]).collect()}
+    assert got == {"2023-10-10": 1, "2023-10-11": 1}
+
+
 def test_watermark_drops_records_that_arrive_too_late(spark, scratch_dir):
     src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _land(spark, [base(1, APPLIED_AT=ts("2023-10-10 12:00:00"))], src)
