@@ -26,7 +26,7 @@ def land_applications(spark: SparkSession, source: str, table: str, checkpoint:
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append all application files landed in ``source`` so far to ``table``."""
     stream = application_stream(spark, source, max_files_per_trigger)
-    return drain(append_writer(stream, table, checkpoint))
+    return drain(append_writer(stream, table, checkpoint), whole_rows=True)
 
 
 def rows_per_applied_day(spark: SparkSession, table: str) -> DataFrame:

@@ -105,6 +105,15 @@ def test_streamed_upsert_matches_the_batch_fold(spark, scratch_dir):
     assert got == want
 
 
+def test_a_stream_of_whole_rows_leaves_the_session_as_it_was(spark, scratch_dir):
+    _land(spark, [base(1)], f"{scratch_dir}/src")
+    key, seen = "spark.sql.codegen.wholeStage", []
+    before = spark.conf.get(key)
+    stream = application_stream(spark, f"{scratch_dir}/src").writeStream.option("checkpointLocation", f"{scratch_dir}/ck")
+    drain(stream.foreachBatch(lambda batch, _: seen.append(batch.sparkSession.conf.get(key))), whole_rows=True)
+    assert seen == ["false"] and spark.conf.get(key) == before == "true"
+
+
 def test_line_dedup_emits_each_line_once(spark, scratch_dir):
     src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     schema = "line_id long, file_name string, line string"

@@ -102,3 +102,28 @@ def test_a_merge_that_broke_off_is_completed_by_its_rerun(spark, scratch_dir, mo
     cols = ["SK_ID_CURR", "RECEIVED_AT", "AMT_INCOME_TOTAL", "copies", "versions"]
     want = latest_applications(early.union(late)).select(*cols).collect()
     assert sorted(map(tuple, application_table.read_latest(spark, root).select(*cols).collect())) == sorted(map(tuple, want))
+
+
+def test_a_merge_reads_its_batch_once(spark, scratch_dir):
+    early, _ = _versions()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = applications_frame(spark, early)
+    application_table.merge_batch(spark, f"{scratch_dir}/once", rows.mapInArrow(counted, rows.schema), "b0")
+    assert read.value == len(early)
+    assert application_table.read_versions(spark, f"{scratch_dir}/once").agg(F.sum("copies")).first()[0] == len(early)
+
+
+def test_an_empty_batch_changes_nothing(spark, scratch_dir):
+    root = f"{scratch_dir}/empty"
+    early, _ = _versions()
+    rows = applications_frame(spark, early)
+    application_table.merge_batch(spark, root, rows, "b0")
+    before = sorted(map(str, application_table.read_latest(spark, root).collect()))
+    application_table.merge_batch(spark, root, rows.limit(0), "b1")
+    assert sorted(map(str, application_table.read_latest(spark, root).collect())) == before
